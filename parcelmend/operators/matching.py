@@ -32,13 +32,15 @@ def principal_addresses(source_address: DataFrame) -> DataFrame:
 
 def candidate_lot_links(lots: DataFrame, lot_link: DataFrame) -> DataFrame:
     """Usable links of the given lot keys (exact comparison), repeats kept."""
-    return usable_links(lot_link).join(lots.select("ptlotsecpn"), "ptlotsecpn", "left_semi")
+    usable = usable_links(lot_link)
+    return usable.join(lots.select("ptlotsecpn"), "ptlotsecpn", "left_semi").select(*usable.columns)
 
 
 def candidate_source_addresses(links: DataFrame, source_address: DataFrame) -> DataFrame:
     """Principal records whose propid is the propid of some link (not its sppropid)."""
     propids = links.select("propid").distinct()
-    return principal_addresses(source_address).join(propids, "propid", "left_semi")
+    principal = principal_addresses(source_address)
+    return principal.join(propids, "propid", "left_semi").select(*principal.columns)
 
 
 def linked_source_addresses(links: DataFrame, records: DataFrame) -> DataFrame:

@@ -69,14 +69,14 @@ def change_set(address: DataFrame, updates: DataFrame) -> DataFrame:
     joined = updates.join(old, "address_id")
     types = {f.name: f.dataType.simpleString() for f in schemas.ADDRESS.fields}
 
-    def text(c):
-        if types[c] == "timestamp":
-            return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-        return c.cast("string")
+    def text(name: str, column):
+        if types[name] == "timestamp":
+            return F.date_format(column, "yyyy-MM-dd HH:mm:ss")
+        return column.cast("string")
 
     entries = [
-        F.struct(F.lit(c).alias("column_name"), text(F.col(f"_o_{c}")).alias("old_value"),
-                 text(F.col(c)).alias("new_value"),
+        F.struct(F.lit(c).alias("column_name"), text(c, F.col(f"_o_{c}")).alias("old_value"),
+                 text(c, F.col(c)).alias("new_value"),
                  (~F.col(f"_o_{c}").eqNullSafe(F.col(c))).alias("changed"))
         for c in schemas.UPDATE_COLUMNS
     ]
