@@ -7,7 +7,7 @@ from parcelmend import jobs, reference_sql
 from parcelmend.testing import differences, duckdb_connection
 
 ALL = sorted(reference_sql.QUERIES)
-PIPELINE = ["stage_candidates", "counted_matches", "exception_report", "no_match_report",
+MAIN_STEPS = ["stage_candidates", "counted_matches", "exception_report", "no_match_report",
             "reconcile_addresses", "reconcile_summary", "classify_updates"]
 
 
@@ -29,7 +29,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert differences(getattr(jobs, name)(spark, folder), con, reference_sql.QUERIES[name]) is None
 
 
-@pytest.mark.parametrize("name", PIPELINE)
+@pytest.mark.parametrize("name", MAIN_STEPS)
 def test_matches_reference_sql_at_scale(spark, sf001, name):
     folder, con = sf001
     assert differences(getattr(jobs, name)(spark, folder), con, reference_sql.QUERIES[name]) is None
