@@ -168,3 +168,23 @@ def test_approx_summary_is_close(spark, data_root):
     assert approx.updated == exact.updated
     assert abs(approx.total_approx - exact.total) <= 0.02 * exact.total
     assert abs(approx.exceptions_approx - exact.exceptions) <= 0.02 * max(exact.exceptions, 1)
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_dealing_stream_restart_equals_batch(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    first = _rows(jobs.stream_dealing_candidates(spark, folder, work_dir=scratch))
+    again = _rows(jobs.stream_dealing_candidates(spark, folder, work_dir=scratch))
+    batch = _rows(jobs.dealing_candidates(spark, folder))
+    assert first == again == batch
+    assert len(batch) == len(set(batch))
+
+
+def test_snapshot_upsert_restart_equals_dedupe(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    first = _rows(jobs.stream_source_snapshot_upsert(spark, folder, work_dir=scratch))
+    again = _rows(jobs.stream_source_snapshot_upsert(spark, folder, work_dir=scratch))
+    assert first == again == _rows(jobs.dedupe_source_snapshot(spark, folder))
