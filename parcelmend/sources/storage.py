@@ -26,6 +26,21 @@ def shared_root(spark: SparkSession) -> str:
     return f"{folder.rstrip('/')}/{ROOT_SUBDIR}"
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The rows written as Parquet to a new folder of the shared root and read from there.
+
+    Unlike a checkpoint, the table comes with its real size, so later joins are planned by it,
+    and it has no partitioning that would keep a join from splitting a hot key. The folder goes
+    when the application ends.
+    """
+    spark = df.sparkSession
+    location = f"{shared_root(spark)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(location)
+
+
 class Workspace:
     """Materialised steps of one run under `location`."""
 
