@@ -1,4 +1,4 @@
-"""What the corpus operators share: word and line expressions, and ways to cut lineage."""
+"""What the corpus operators share: word and line expressions, and packed rows."""
 
 from __future__ import annotations
 
@@ -43,12 +43,3 @@ def unpacked(df: DataFrame, replaced: dict[str, Column], columns: list[str]) ->
     kept = [replaced[c].alias(c) if c in replaced else F.col(f"row.`{c}`").alias(c)
             for c in columns]
     return df.select(*kept, *[v.alias(c) for c, v in replaced.items() if c not in columns])
-
-
-def settled(df: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder and read from there.
-
-    Several later steps read them without repeating the work, and a lost executor costs no
-    more than its own tasks. Use it for narrow rows.
-    """
-    return df.checkpoint(eager=True)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelmend.llm.common import SPACE, ascii_lower, lines, packed, settled, unpacked
+from parcelmend.llm.common import SPACE, ascii_lower, lines, packed, unpacked
+from parcelmend.sources.storage import written
 
 # Each line's occurrences are dealt over this many slices by document, so that a line held by a
 # large share of all documents is counted in as many places.
@@ -39,7 +40,7 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     keys = packed(docs).select(
         *_identity(row, id_col, text),
         F.posexplode(F.transform(lines(row[text]), line_key)).alias("pos", "key"))
-    occurrences = settled(keys.where(F.length("key") >= min_chars).select(
+    occurrences = written(keys.where(F.length("key") >= min_chars).select(
         "doc", "version", "pos", F.xxhash64("key").alias("h1"),
         F.xxhash64(F.lit(1), "key").alias("h2")))
 
@@ -49,7 +50,7 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     stream = sliced.repartitionByRange("h1", "slice").select(
         "h1", "h2", F.struct("doc", "version", "pos").alias("at"),
         (~F.lag(here).over(ordered).eqNullSafe(here)).cast("long").alias("new_doc"))
-    shared = settled(
+    shared = written(
         stream.groupBy("h1", "h2").agg(F.sum("new_doc").alias("n_docs"), F.min("at").alias("first"))
         .where(F.col("n_docs") >= min_docs).select("h1", "h2", "first"))
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelmend.llm.common import packed, settled, unpacked, words
+from parcelmend.llm.common import packed, unpacked, words
+from parcelmend.sources.storage import written
 
 # Words in a shard, about; a source of any size is split into shards like this.
 SHARD_WORDS = 1 << 20
@@ -52,7 +53,7 @@ def apportion(parties: DataFrame, keys: list[str], share: str, seats: int) -> Da
     if not total or not seats:
         return parties.withColumn("quota", F.lit(0).cast("long"))
     exact = F.col(share) * F.lit(seats / total)
-    rounded = settled(parties.withColumn("quota", F.floor(exact + 0.5).cast("long")))
+    rounded = written(parties.withColumn("quota", F.floor(exact + 0.5).cast("long")))
     over = (rounded.agg(F.sum("quota")).first()[0] or 0) - seats
     if over == 0:
         return rounded
@@ -87,11 +88,11 @@ def mix(sizes: DataFrame, weights: DataFrame, share_of_total: float = 1.5,
     """
     sizes = sizes.select("id", "source", "size")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).alias("s")
-    sources = settled(totals.join(
+    sources = written(totals.join(
         weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")), "left").select(
         "s.source", "source_size", F.coalesce(F.col("weight").cast("double"), F.lit(0.0)).alias("weight")))
     total = (sources.agg(F.sum("source_size")).first()[0] or 0) * share_of_total
-    targets = settled(capped_targets(sources, total, max_repeat))
+    targets = written(capped_targets(sources, total, max_repeat))
     summary = targets.agg(F.min(F.when(F.col("target") > 0, F.col("target"))), F.sum("target")).first()
     block = max(1, int((summary[0] or 0) // BLOCKS_IN_SMALLEST))
 
@@ -104,7 +105,7 @@ def mix(sizes: DataFrame, weights: DataFrame, share_of_total: float = 1.5,
     shard_rows = rows.groupBy("source", "shard").agg(
         F.sum("size").alias("shard_size"),
         (F.first("target") * F.sum("size") / F.greatest(F.first("source_size"), F.lit(1))).alias("share"))
-    quotas = apportion(settled(shard_rows), ["source", "shard"], "share", round((summary[1] or 0) / block))
+    quotas = apportion(written(shard_rows), ["source", "shard"], "share", round((summary[1] or 0) / block))
 
     seeded = Window.partitionBy("d.source", "d.shard").orderBy("draw", "id", "size")
     before = F.sum("size").over(seeded.rowsBetween(Window.unboundedPreceding, -1))
@@ -163,6 +164,6 @@ def mixed_documents(docs: DataFrame, taken: DataFrame, id_col: str = "doc_id",
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of all documents: 150% of their words, weights 5, 2 and 1 in turn."""
-    sizes = settled(document_sizes(spark.read.parquet(f"{folder}/documents.parquet")))
+    sizes = written(document_sizes(spark.read.parquet(f"{folder}/documents.parquet")))
     return mix(sizes, cycled_weights(sizes)).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")

@@ -12,7 +12,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelmend.llm.common import let, settled
+from parcelmend.llm.common import let
+from parcelmend.sources.storage import written
 
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
           r"([A-Za-z0-9+/_.=-]+)")
@@ -153,7 +154,7 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         F.filter(_matches(whole, TOKEN), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]")),
         lambda m: F.struct(
             m["start"].alias("start"), m["end"].alias("end"), randomness(m["value"]).alias("p"))).alias("tokens"))
-    scored = settled(found.select(id_col, "base", F.transform(
+    scored = written(found.select(id_col, "base", F.transform(
         F.filter("tokens", lambda t: t["p"].isNotNull()),
         lambda t: F.struct(
             t["start"].alias("start"), t["end"].alias("end"),
