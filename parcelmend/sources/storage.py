@@ -26,19 +26,25 @@ def shared_root(spark: SparkSession) -> str:
     return f"{folder.rstrip('/')}/{ROOT_SUBDIR}"
 
 
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A new folder's path below the shared root; the folder goes when the application ends."""
+    location = f"{shared_root(spark)}/{label}/{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return location
+
+
 def written(df: DataFrame) -> DataFrame:
-    """The rows written as Parquet to a new folder of the shared root and read from there.
+    """The rows written as Parquet to a fresh folder and read from there.
 
     Unlike a checkpoint, the table comes with its real size, so later joins are planned by it,
-    and it has no partitioning that would keep a join from splitting a hot key. The folder goes
-    when the application ends.
+    and it has no partitioning that would keep a join from splitting a hot key.
     """
-    spark = df.sparkSession
-    location = f"{shared_root(spark)}/steps/{uuid.uuid4().hex}"
+    location = f"{fresh_folder(df.sparkSession, 'steps')}/rows"
     df.write.parquet(location)
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
 class Workspace:
