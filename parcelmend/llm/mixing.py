@@ -144,9 +144,10 @@ def mixed_documents(docs: DataFrame, taken: DataFrame, id_col: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """The documents of a mix: a row for every whole use, and one with the first words of a
     document that is used in part. Documents that the mix leaves out, or that hold no word, go.
-    `taken` has (id, size, taken), one row per id; `n_chars`, if there is one, follows the text.
+    `taken` has (id, size, taken); rows with equal ids are used alike. `n_chars`, if there is one,
+    follows the text.
     """
-    uses = taken.where("taken > 0").select(
+    uses = taken.where("taken > 0").dropDuplicates(["id"]).select(
         "id", F.explode(F.expr(
             "concat(array_repeat(size, int(taken div size)),"
             " if(taken % size > 0, array(taken % size), array()))")).alias("words"), "size")
