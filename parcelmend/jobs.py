@@ -13,7 +13,7 @@ from parcelmend import schemas
 from parcelmend.operators import analysis, candidates as cand, matching, reports, updates, validation
 from parcelmend.plans.reconcile import Reconciliation
 from parcelmend.settings import RunSettings
-from parcelmend.sources.storage import Workspace
+from parcelmend.sources.storage import Workspace, written
 from parcelmend.sources.tables import Tables
 
 
@@ -32,7 +32,8 @@ def _lazy(spark: SparkSession, folder: str, as_of=None, **changes) -> Reconcilia
 def _run(spark: SparkSession, folder: str, as_of=None, work_dir: str | None = None,
          label: str = "reconcile", **changes) -> Reconciliation:
     settings = _settings(as_of, **changes)
-    ws = Workspace(spark, work_dir) if work_dir else Workspace.fresh(spark, f"{label}-{settings.run_stamp}")
+    ws = (Workspace.of_run(spark, work_dir, folder, settings) if work_dir
+          else Workspace.fresh(spark, f"{label}-{settings.run_stamp}"))
     return Reconciliation(spark, Tables(spark, folder), settings, ws)
 
 
@@ -157,17 +158,22 @@ def usable_links(spark: SparkSession, folder: str) -> DataFrame:
     return matching.usable_links(Tables(spark, folder)["lot_link"])
 
 
-def quarantine_lot_links(spark: SparkSession, folder: str) -> DataFrame:
-    return matching.quarantine_lot_links(Tables(spark, folder)["lot_link"])
+def quarantine_lot_links(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Write the links that can never match, with a reason, apart from the usable ones."""
+    links = Tables(spark, folder)["lot_link"]
+    ws = Workspace(spark, work_dir) if work_dir else Workspace.fresh(spark, "lot-links")
+    ws.materialise("usable_links", lambda: matching.usable_links(links))
+    return ws.materialise("quarantine", lambda: matching.quarantine_lot_links(links))
 
 
 def principal_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return matching.principal_addresses(Tables(spark, folder)["source_address"])
 
 
-def dedupe_source_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record: repeated feature rows (equal objectid means equal row) collapse."""
-    return Tables(spark, folder)["source_address"].dropDuplicates(["objectid"])
+def dedupe_source_snapshot(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Write a snapshot with one row per record: rows with equal objectid are copies."""
+    ws = Workspace(spark, work_dir) if work_dir else Workspace.fresh(spark, "source-snapshot")
+    return ws.materialise("source_address", lambda: Tables(spark, folder)["source_address"].dropDuplicates(["objectid"]))
 
 
 def candidate_lot_links(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -201,10 +207,14 @@ def no_match_diagnosis(spark: SparkSession, folder: str, as_of=None) -> DataFram
 
 
 def auto_single_matches(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Single matches of the automatic-creation rule alone."""
-    run = _lazy(spark, folder, as_of)
-    staged = cand.auto_candidates(run.tables, run.settings).distinct()
-    counted = matching.count_matches(matching.candidate_matches(staged, run.linked()))
+    """Single matches of the automatic-creation rule alone, from records that its own candidates
+    look up."""
+    tables = Tables(spark, folder)
+    staged = written(cand.auto_candidates(tables, _settings(as_of)).distinct())
+    links = written(matching.candidate_lot_links(cand.distinct_lots(staged), tables["lot_link"]))
+    records = matching.candidate_source_addresses(links, tables["source_address"])
+    linked = matching.linked_source_addresses(links, records)
+    counted = matching.count_matches(matching.candidate_matches(staged, linked))
     return (matching.single_matches(counted)
             .select("property_id", "address_id", "unique_id", "objectid", "roadname", "roadtype",
                     "housenumberfirst", "suburbname", "postcode"))

@@ -9,6 +9,8 @@ from parcelmend.functions import lot_key, match_key
 from parcelmend.operators.candidates import incomplete_addresses, is_incomplete
 from parcelmend.operators.matching import usable_links
 from parcelmend.operators.validation import VOCABULARY_SETS
+from parcelmend.operators.components import connected_components
+from parcelmend.sources.storage import written
 
 
 def address_completeness_by_suburb(address: DataFrame, suburb: DataFrame) -> DataFrame:
@@ -182,36 +184,22 @@ def approx_heavy_hitters(keys: DataFrame, key: str, support: float = 0.01,
             .select(F.col("key").alias(key), F.col("n").alias("rows_approx")))
 
 
-def connected_clusters(edges: DataFrame, checkpoint=None, max_rounds: int = 10_000) -> DataFrame:
+def connected_clusters(edges: DataFrame) -> DataFrame:
     """Connected components of the bipartite graph property_id -- unique_id.
 
     Returns (property_id, cluster_id, cluster_properties, cluster_keys), cluster_id being the
-    smallest property_id of the component. Labels spread by alternating min-aggregations
-    (property -> key -> property) until no label changes; every round is a pair of grouped
-    aggregations, so a key shared by very many properties is combined map-side. Each round's
-    labels are checkpointed to cut the lineage.
+    smallest property_id of the component. Each key ties its properties to the smallest of them,
+    which leaves a graph of properties alone.
     """
-    checkpoint = checkpoint or (lambda df: df.checkpoint(eager=True))
-    edges = checkpoint(edges.select("property_id", "unique_id").distinct())
-    labels = edges.select("property_id", F.col("property_id").alias("label")).distinct()
-
-    def key_labels(lbl: DataFrame) -> DataFrame:
-        return edges.join(lbl, "property_id").groupBy("unique_id").agg(F.min("label").alias("label"))
-
-    for _ in range(max_rounds):
-        spread = (edges.join(key_labels(labels), "unique_id")
-                  .groupBy("property_id").agg(F.min("label").alias("label")))
-        spread = checkpoint(spread)
-        changed = spread.join(labels.withColumnRenamed("label", "_old"), "property_id") \
-            .filter(F.col("label") != F.col("_old"))
-        labels = spread
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_properties"))
-    keys = key_labels(labels).groupBy("label").agg(F.count(F.lit(1)).alias("cluster_keys"))
-    return (labels.join(sizes, "label").join(keys, "label")
-            .select("property_id", F.col("label").alias("cluster_id"), "cluster_properties",
-                    "cluster_keys"))
+    edges = written(edges.select("property_id", "unique_id").distinct())
+    smallest = written(edges.groupBy("unique_id").agg(F.min("property_id").alias("low")))
+    clusters = written(connected_components(edges.join(smallest, "unique_id"), "property_id", "low").select(
+        F.col("node").alias("property_id"), F.col("component").alias("cluster_id")))
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_properties"))
+    keys = smallest.join(clusters, F.col("low") == F.col("property_id")).groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("cluster_keys"))
+    return (clusters.join(sizes, "cluster_id").join(keys, "cluster_id")
+            .select("property_id", "cluster_id", "cluster_properties", "cluster_keys"))
 
 
 def batch_keys(keys: DataFrame, key: str, batch_size: int, checkpoint=None) -> DataFrame:

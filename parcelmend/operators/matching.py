@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelmend import schemas
 from parcelmend.functions import match_key
+from parcelmend.sources.storage import written
 
 
 def usable_links(lot_link: DataFrame) -> DataFrame:
@@ -37,8 +38,12 @@ def candidate_lot_links(lots: DataFrame, lot_link: DataFrame) -> DataFrame:
 
 
 def candidate_source_addresses(links: DataFrame, source_address: DataFrame) -> DataFrame:
-    """Principal records whose propid is the propid of some link (not its sppropid)."""
-    propids = links.select("propid").distinct()
+    """Principal records whose propid is the propid of some link (not its sppropid).
+
+    The links stay as they are: removing repeats first would keep the join from splitting a
+    property id that has very many records.
+    """
+    propids = links.select("propid")
     principal = principal_addresses(source_address)
     return principal.join(propids, "propid", "left_semi").select(*principal.columns)
 
@@ -66,12 +71,12 @@ def count_matches(matches: DataFrame) -> DataFrame:
     """Add property_id_count (match rows of the property) and source_key_count (match rows of
     the match key).
 
-    Counts are grouped aggregations joined back rather than window functions, so a hot key is
-    pre-aggregated map-side and its join is split by adaptive skew handling instead of
-    sorting the whole group in one task.
+    Matches and counts are written first and then joined: a join of tables can split a hot key,
+    one of grouped rows can't.
     """
-    per_property = matches.groupBy("property_id").agg(F.count(F.lit(1)).alias("property_id_count"))
-    per_key = matches.groupBy("unique_id").agg(F.count(F.lit(1)).alias("source_key_count"))
+    matches = written(matches)
+    per_property = written(matches.groupBy("property_id").agg(F.count(F.lit(1)).alias("property_id_count")))
+    per_key = written(matches.groupBy("unique_id").agg(F.count(F.lit(1)).alias("source_key_count")))
     return (matches.join(per_property, "property_id").join(per_key, "unique_id")
             .select(*schemas.COUNTED_MATCH_COLUMNS))
 

@@ -312,7 +312,8 @@ SELECT property_id, address_id, unique_id, objectid, roadname, roadtype, housenu
   SELECT m.*, count(*) OVER (PARTITION BY property_id) AS n FROM (
     SELECT DISTINCT c.property_id, c.property_no, c.current_responsible_party, c.property_status,
       c.address_id, c.address, c.suburb_and_postcode, k.* EXCLUDE (ptlotsecpn)
-    FROM (SELECT DISTINCT * FROM auto) c JOIN linked k ON c.ptlotsecpn = k.ptlotsecpn) m) t
+    FROM (SELECT DISTINCT * FROM auto) c JOIN linked k ON c.ptlotsecpn = k.ptlotsecpn
+    WHERE k.propid IN (SELECT l.propid FROM links l JOIN auto a ON a.ptlotsecpn = l.ptlotsecpn)) m) t
 WHERE n = 1""")
 NO_MATCH_DIAGNOSIS = _with("""
 SELECT k.property_id, k.address_id, k.ptlotsecpn,

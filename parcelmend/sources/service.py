@@ -130,13 +130,6 @@ def parse_feature_bodies(bodies: DataFrame, attributes: StructType) -> DataFrame
     return parsed.select(F.explode(features).alias("f")).select("f.attributes.*")
 
 
-def feature_bodies(rows: DataFrame, group: str, attributes: list[str]) -> DataFrame:
-    """(group, body): rows rendered as the service renders them, one body per group value."""
-    feature = F.struct(F.struct(*attributes).alias("attributes"))
-    return (rows.groupBy(group)
-            .agg(F.to_json(F.struct(F.collect_list(feature).alias("features"))).alias("body")))
-
-
 class RemoteLookup:
     """Look lots and property ids up in the live service through `transport`."""
 
@@ -157,5 +150,5 @@ class RemoteLookup:
         return principal_addresses(parse_feature_bodies(bodies, schemas.SOURCE_ADDRESS))
 
 
-__all__ = ["HttpTransport", "RemoteLookup", "address_where", "feature_bodies", "fetch_bodies",
+__all__ = ["HttpTransport", "RemoteLookup", "address_where", "fetch_bodies",
            "lot_link_where", "parse_feature_bodies", "request_batches"]

@@ -8,6 +8,7 @@ stopped run resume from its last completed step without repeating work or output
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -63,6 +64,22 @@ class Workspace:
         base = root or shared_root(spark)
         return cls(spark, f"{base.rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}")
 
+    @classmethod
+    def of_run(cls, spark: SparkSession, work_dir: str, folder: str, settings) -> "Workspace":
+        """The part of `work_dir` that belongs to a run of `settings` over the files in `folder`.
+
+        The same run finds its finished steps there; one with another date, other rules or
+        changed files gets a part of its own.
+        """
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        seen = [repr(settings)]
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        mark = hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+        return cls(spark, f"{work_dir.rstrip('/')}/{settings.run_stamp}-{mark}")
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 

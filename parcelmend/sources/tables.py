@@ -35,17 +35,12 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-# Paths whose stored schema has been checked in this process.
-_VERIFIED: set[str] = set()
-
-
 def read_table(spark: SparkSession, folder: str, table: str, verify: bool = True) -> DataFrame:
     """Read one table with its declared schema; fail if the stored schema differs."""
     declared = schemas.TABLES[table]
     path = table_path(folder, table)
-    if verify and path not in _VERIFIED:
-        check_schema(table, spark.read.parquet(path).schema, declared)
-        _VERIFIED.add(path)
+    if verify:  # the columns of all files together, so that one differing file shows
+        check_schema(table, spark.read.option("mergeSchema", True).parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -16,15 +16,17 @@ from parcelmend.sources.storage import Workspace
 from parcelmend.sources.tables import table_path
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A table's files as a stream, read with the table's declared schema.
 
     A table stored as a folder of files is streamed file by file; a table stored as a single
-    file is picked out of its parent folder by name.
+    file is picked out of its parent folder by name. A micro-batch takes all files there are,
+    or `files_per_batch` at most.
     """
     path = table_path(folder, table)
-    reader = (spark.readStream.schema(schemas.TABLES[table])
-              .option("maxFilesPerTrigger", files_per_batch))
+    reader = spark.readStream.schema(schemas.TABLES[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())

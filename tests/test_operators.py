@@ -140,7 +140,7 @@ def test_write_run_reports_counts_what_it_wrote(spark, data_root, scratch):
     assert set(out) == {"exceptions", "no_match"}
     for name, r in out.items():
         assert r.run_stamp == "20260630_120000"
-        written = spark.read.parquet(f"{scratch}/reports/{name}_20260630_120000")
+        written = spark.read.parquet(f"{scratch}/20260630_120000-*/reports/{name}_20260630_120000")
         assert written.count() == r.row_count
         assert "exception_reason" in written.columns or name == "no_match"
 
