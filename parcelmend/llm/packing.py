@@ -46,12 +46,16 @@ class WordTokenizer:
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._ids(text).tobytes()
+
+    def _ids(self, text: str) -> np.ndarray:
+        # The fast form leaves out the tokens' places in the text.
+        return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
         for at in range(0, len(words), 1000):
             some = words[at: at + 1000]
-            ids = np.array(self.model.encode(" " + " ".join(some), add_special_tokens=False).ids, "<u4")
+            ids = self._ids(" " + " ".join(some))
             cuts = np.flatnonzero(self.opens_word[ids]).tolist() + [len(ids)]
             raw = ids.tobytes()
             self.known.update((w, raw[4 * a: 4 * b]) for w, a, b in zip(some, cuts[:-1], cuts[1:], strict=True))
