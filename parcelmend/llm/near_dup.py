@@ -4,7 +4,8 @@ Each text's set of word shingles is hashed once and dealt into bins; the lowest
 bin is the signature (one-permutation hashing). An empty bin borrows from a bin drawn at random
 for it, the same in every text (optimal densification). Texts that agree on a whole band of
 bins meet in a bucket. In a bucket only stars are drawn, from a hub to the others, and every
-candidate is confirmed on the full sets.
+candidate is confirmed on the full sets. What stars leave apart in large buckets can only be
+linked by sharing shingles that the group's centre lacks; such pairs are found by joining on these.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ BINS = 256
 BANDS, ROWS = 42, 6
 # Members compared with one copy of their hub's text.
 STAR_SLICE = 256
+# Hubs of a bucket that are compared with all its members. A bucket with more members that these
+# leave unconnected is finished through the shingles that its members have of their own.
+HUBS = 9
+# Texts that stand for the centre of a group. Each lacks some shingles that most of the group has.
+CENTRAL_TEXTS = 5
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -101,8 +107,41 @@ def _confirm(size: int, percent: int):
     return confirm
 
 
-def _confirmed(texts: DataFrame, stars: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs of `stars` (hub, member) that are similar enough. `texts` has (id, text).
+def _own_first(size: int, percent: int):
+    """Rows as for `_confirm` to (hub, member, n, own): a member's set has n shingles, and `own`
+    are the first of them in an order that puts those that the hub lacks before the others.
+
+    Two similar sets share so much that the first shingle they share, in an order that holds for
+    both, comes early in each: as many must follow as the similarity needs.
+    """
+    def own_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        star, centre = None, np.zeros(0, np.uint64)
+        for batch in batches:
+            hub, part, member, text = (batch.column(i) for i in range(4))
+            hub, part, member = hub.to_pylist(), part.to_pylist(), member.to_pylist()
+            kept, sizes, firsts = [], [], []
+            for i, own in enumerate(shingle_sets(text.cast(pa.binary()).to_pylist(), size)):
+                if star != (hub[i], part[i]):
+                    star, centre = (hub[i], part[i]), np.zeros(0, np.uint64)
+                if member[i] is None:
+                    centre = np.union1d(centre, own)
+                    continue
+                known = np.isin(own, centre, assume_unique=True)
+                kept.append(i)
+                sizes.append(len(own))
+                firsts.append(np.concatenate([own[~known], own[known]])[: len(own) * (100 - percent) // 100 + 1])
+            ends = np.cumsum([0] + [len(f) for f in firsts]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([hub[i] for i in kept], pa.int64()), pa.array([member[i] for i in kept], pa.int64()),
+                pa.array(sizes, pa.int64()),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *firsts]).view(np.int64)))],
+                names=["hub", "member", "n", "own"])
+    return own_first
+
+
+def _beside_hubs(texts: DataFrame, stars: DataFrame, central: DataFrame | None = None) -> DataFrame:
+    """The texts of `stars` (hub, member), each hub's before its members'. `texts` has (id, text).
+    A hub is a text's id, or a name for the texts that `central` (hub, id) lists.
 
     Only members travel with their texts. A hub's text goes along once per slice of its star,
     so a hub with very many members is spread over tasks.
@@ -110,12 +149,49 @@ def _confirmed(texts: DataFrame, stars: DataFrame, size: int, percent: int) -> D
     sizes = stars.groupBy("hub").agg(F.ceil(F.count("*") / STAR_SLICE).alias("slices"))
     dealt = stars.join(written(sizes), "hub").select(
         "hub", F.pmod(F.xxhash64("member"), F.col("slices")).alias("slice"), "member")
+    first = dealt.select("hub", "slice").distinct()
+    first = first.withColumn("id", F.col("hub")) if central is None else first.join(central, "hub")
     needed = dealt.select("hub", "slice", "member", F.col("member").alias("id")).union(
-        dealt.select("hub", "slice", F.lit(None).cast("long"), "hub").distinct())
+        first.select("hub", "slice", F.lit(None).cast("long"), "id"))
     rows = needed.join(texts, "id").select("hub", "slice", "member", "text")
-    return rows.repartition("hub", "slice").sortWithinPartitions(
-        "hub", "slice", F.asc_nulls_first("member")).mapInArrow(
-        _confirm(size, percent), "hub long, member long")
+    return rows.repartition("hub", "slice").sortWithinPartitions("hub", "slice", F.asc_nulls_first("member"))
+
+
+def _confirmed(texts: DataFrame, stars: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs of `stars` (hub, member) that are similar enough."""
+    return _beside_hubs(texts, stars).mapInArrow(_confirm(size, percent), "hub long, member long")
+
+
+def _left_apart(texts: DataFrame, ranked: DataFrame, components: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (hub, member) that may be similar, among the unconnected members of large buckets.
+
+    A bucket's main component is the one with most of its members, so all buckets of a large group
+    have the same one. Its centre are a few members that meet most others. Pairs are joined on the
+    shingles that come first beside the centre. Members far from it come with their own shingles
+    there, and few others have those.
+    """
+    placed = ranked.where(F.col("met") > HUBS + 1).join(components.withColumnRenamed("node", "id"), "id")
+    central = placed.groupBy(F.col("component").alias("hub"), F.pmod(F.xxhash64("id"), F.lit(CENTRAL_TEXTS))).agg(
+        F.max_by("id", F.struct("weight", "id")).alias("id")).select("hub", "id")
+    mixed_buckets = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("hub"), F.count("*").alias("parts")
+    ).where("parts > 1")
+    stars = written(placed.join(written(mixed_buckets.select("bucket", "hub")), "bucket").select(
+        "hub", F.col("id").alias("member"), "component").distinct())
+    beside = _beside_hubs(texts, stars.select("hub", "member"), written(central)).mapInArrow(
+        _own_first(size, percent), "hub long, member long, n long, own array<long>")
+    first = written(beside.join(stars, ["hub", "member"]).select(
+        "hub", "member", "n", "component", (F.col("component") == F.col("hub")).alias("central"),
+        F.posexplode("own").alias("before", "shingle")))
+    apart = first.where("NOT central").select(
+        "hub", "shingle", *[F.col(c).alias(f"apart_{c}") for c in ("member", "n", "component", "before")])
+    # Of both sets, enough must be left from the first common shingle on.
+    enough = (100 + percent) * F.least(F.col("n") - F.col("before"), F.col("apart_n") - F.col("apart_before")) \
+        >= percent * (F.col("n") + F.col("apart_n"))
+    return apart.join(first, ["hub", "shingle"]).where(
+        (F.col("component") != F.col("apart_component")) & enough
+        & (F.col("central") | (F.col("apart_member") < F.col("member")))
+    ).select(F.col("apart_member").alias("hub"), "member").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -128,8 +204,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     its texts is.
 
     Texts with equal sets are first reduced to the one with the smallest id. In each bucket,
-    rounds of stars follow until all its members that aren't connected have been compared: hubs
-    are the members that meet most others, twice as many in each round.
+    rounds of stars follow: hubs are the members that meet most others, three times as many in each
+    round. Larger buckets are then searched for links between the members still unconnected, so
+    every similar pair that shares a bucket ends up in one component.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = written(source.mapInArrow(
@@ -144,34 +221,41 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         .withColumn("met", met).where("met > 1"))
     weight = buckets.groupBy("id").agg(F.sum("met").alias("weight"))
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "id"))
-    ranked = written(buckets.join(weight, "id").select("bucket", "id", "met", place.alias("place")))
+    ranked = written(buckets.join(weight, "id").select("bucket", "id", "met", "weight", place.alias("place")))
 
     texts = source.join(ranked.select("id").distinct(), "id", "left_semi")
     components = ranked.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct()
     tested = links = None
+
+    def linked(pairs: DataFrame) -> None:
+        """Test the pairs that weren't tested before, and connect those that are similar."""
+        nonlocal tested, links, components
+        if tested is not None:
+            pairs = pairs.join(tested, ["hub", "member"], "left_anti")
+        pairs = written(pairs)
+        if pairs.isEmpty():
+            return
+        tested = pairs if tested is None else tested.union(pairs)
+        found = written(_confirmed(texts, pairs, shingle_words, percent))
+        if found.isEmpty():
+            return
+        links = found if links is None else links.union(found)
+        joined = connected_components(links, "hub", "member")
+        components = written(ranked.select(F.col("id").alias("node")).distinct().join(
+            joined, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
+
     done, upto = 0, 1
-    while True:
+    while upto <= HUBS and not ranked.where(F.col("met") > done + 1).isEmpty():
         placed = ranked.where(F.col("met") > done + 1).join(
             components.withColumnRenamed("node", "id"), "id")
         hubs = placed.where(F.col("place").between(done + 1, upto)).select(
             "bucket", F.col("id").alias("hub"), F.col("place").alias("hub_place"),
             F.col("component").alias("hub_component"))
-        stars = placed.join(hubs, "bucket").where(
-            "place > hub_place AND component != hub_component").select(
-            "hub", F.col("id").alias("member")).distinct()
-        if tested is not None:
-            stars = stars.join(tested, ["hub", "member"], "left_anti")
-        stars = written(stars)
-        if not stars.isEmpty():
-            tested = stars if tested is None else tested.union(stars)
-            found = written(_confirmed(texts, stars, shingle_words, percent))
-            links = found if links is None else links.union(found)
-            joined = connected_components(links, "hub", "member")
-            components = written(ranked.select(F.col("id").alias("node")).distinct().join(
-                joined, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
-        if ranked.where(F.col("met") > upto + 1).isEmpty():
-            break
+        linked(placed.join(hubs, "bucket").where("place > hub_place AND component != hub_component").select(
+            "hub", F.col("id").alias("member")).distinct())
         done, upto = upto, 3 * upto
+    if not ranked.where(F.col("met") > done + 1).isEmpty():
+        linked(_left_apart(texts, ranked, components, shingle_words, percent))
 
     of_class = written(classes.join(components, F.col("first") == F.col("node"), "left").select(
         "set1", "set2", F.coalesce("component", "first").alias("component")))

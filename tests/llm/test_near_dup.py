@@ -55,3 +55,17 @@ def test_missing_and_repeated_ids(spark):
     assert sorted((r.id or 0, r.component) for r in got if r.id) == [(4, 4), (4, 4), (7, 7), (9, 4)]
     assert [r.component for r in got if r.id is None] == [None, None]
     assert near_duplicates(documents(spark, ["a"]).limit(0)).collect() == []
+
+
+def test_links_between_outliers_of_a_large_group(spark):
+    """Texts too far from the centre of their group are linked only by edits they share."""
+    rng = random.Random(5)
+    base = prose(rng, 250, 5000)
+    texts = [base] + [edited(rng, base, 0.02) for _ in range(60)]
+    far = [edited(rng, base, 0.09) for _ in range(12)]
+    texts += far + [edited(rng, text, 0.01) for text in far]
+    rng.shuffle(texts)
+    wanted = expected(texts, 2)
+    assert len({component for _, component in wanted.values()}) > 5
+    got = near_duplicates(documents(spark, texts), shingle_words=2).collect()
+    assert {r.id: (r.n_shingles, r.component) for r in got} == wanted
