@@ -16,7 +16,8 @@ from parcelmend.sources.storage import written
 
 # Words in a shard, about; a source of any size is split into shards like this.
 SHARD_WORDS = 1 << 20
-# The smallest positive target is worth this many blocks, so that rounding stays below a percent.
+# The smallest positive target per shard is worth this many blocks. All shards of a source may round
+# the same way, so this keeps a source of any number of shards within a percent of its target.
 BLOCKS_IN_SMALLEST = 100
 
 
@@ -93,10 +94,10 @@ def mix(sizes: DataFrame, weights: DataFrame, share_of_total: float = 1.5,
         "s.source", "source_size", F.coalesce(F.col("weight").cast("double"), F.lit(0.0)).alias("weight")))
     total = (sources.agg(F.sum("source_size")).first()[0] or 0) * share_of_total
     targets = written(capped_targets(sources, total, max_repeat))
-    summary = targets.agg(F.min(F.when(F.col("target") > 0, F.col("target"))), F.sum("target")).first()
+    shards = F.ceil(F.col("source_size") / SHARD_WORDS)
+    summary = targets.agg(F.min(F.when(F.col("target") > 0, F.col("target") / shards)), F.sum("target")).first()
     block = max(1, int((summary[0] or 0) // BLOCKS_IN_SMALLEST))
 
-    shards = F.ceil(F.col("source_size") / SHARD_WORDS)
     rows = sizes.alias("d").join(
         targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).select(
         "id", "d.source", "size", "source_size", "target",

@@ -62,6 +62,20 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert all(0 <= r.taken <= 2 * r.size for r in first.values())
 
 
+def test_sources_of_many_shards_meet_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 10_000)
+    sizes = spark.range(150_000).select("id", F.when(F.col("id") % 5 < 3, "hot").otherwise(
+        F.concat(F.lit("s"), F.col("id") % 5)).alias("source"), (F.col("id") % 199 + 1).alias("size"))
+    weights = {"hot": 5.0, "s3": 2.0, "s4": 0.1}
+    rows = mixing.mix(sizes, spark.createDataFrame(list(weights.items()), "source string, weight double"))
+    got = {r.source: r for r in rows.groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("source_size").alias("size")).collect()}
+    total = {s: r["size"] for s, r in got.items()}
+    assert min(total.values()) > 250 * mixing.SHARD_WORDS
+    for s, target in plain_targets(total, weights, 1.5 * sum(total.values())).items():
+        assert abs(got[s].taken - target) <= 0.01 * target
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     docs = documents(spark, [None, "a  b\nc", "d e", "", "f"]).withColumn("words", F.lit(7))
     taken = spark.createDataFrame([(0, 0, 0), (1, 3, 5), (2, 2, 0), (3, 0, 0), (4, 1, 2)],
