@@ -16,7 +16,11 @@ WINDOW = 8
 SYMBOLS = r"[#*$%&|<>]"
 # What a line holds besides its marks: letters, digits and white space.
 PLAIN_RUN = r"[\p{L}\p{M}\p{N}\x20\x09-\x0D]+"
-SEPARATORS = "|»›•·"
+SEPARATORS = "|•·"
+# These separate items too, unless they pair up as quotation marks.
+QUOTES = ("«»", "‹›")
+# Items of a menu have at most so many characters on average.
+ITEM_CHARS = 30
 
 # Phrases of site furniture, in lower case.
 BOILERPLATE = (
@@ -66,12 +70,16 @@ def line_fails(line: Column) -> Column:
     """Whether a line is no prose: dense with marks, a menu, or a stock phrase.
 
     Prose has about one punctuation mark in thirty characters. A line fails with more than one
-    in eight (and more than three), with three or more separators between its items, or when it
+    in eight (and more than three), with three or more separators between short items, or when it
     has at most 200 characters and holds a phrase of site furniture. Blank lines pass.
     """
     def noisy(marks: Column) -> Column:
-        separators = F.length(marks) - F.length(F.translate(marks, SEPARATORS, ""))
-        return ((F.length(marks) * 8 > F.length(line)) & (F.length(marks) > 3)) | (separators >= 3)
+        def count(characters: str) -> Column:
+            return F.length(marks) - F.length(F.translate(marks, characters, ""))
+
+        separators = sum((F.greatest(count(q[1]) - count(q[0]), F.lit(0)) for q in QUOTES), count(SEPARATORS))
+        menu = (separators >= 3) & (F.length(line) <= ITEM_CHARS * (separators + 1))
+        return ((F.length(marks) * 8 > F.length(line)) & (F.length(marks) > 3)) | menu
 
     stock = (F.length(line) <= 200) & line.rlike("(?i)" + "|".join(BOILERPLATE))
     return let(F.regexp_replace(line, PLAIN_RUN, ""), noisy) | stock

@@ -39,6 +39,16 @@ def test_furniture_goes_and_prose_stays(spark):
     assert got[1].lost_words == 12
 
 
+def test_quotations_and_long_items_are_no_menu(spark):
+    rng = random.Random(6)
+    quoted = " ".join(f"{prose(rng, 3)} « {prose(rng, 2)} »" for _ in range(4))
+    listed = " • ".join(prose(rng, 60) for _ in range(4))
+    crumbs = "Home » News » Sport » Football"
+    got = {r.doc_id: r for r in clean_lines(documents(spark, [quoted + " " + prose(rng, 20), listed, f"{listed}\n{crumbs}"])).collect()}
+    assert [(got[i].kept, got[i].lost_words) for i in range(3)] == [(True, 0), (True, 0), (True, 7)]
+    assert got[2].text == listed
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert clean_lines(documents(spark, ["a"]).limit(0)).collect() == []
     docs = documents(spark, [None, "a b"]).selectExpr("*", "'x' AS kept", "'y' AS words", "'z' AS `row`")
