@@ -26,9 +26,10 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a line that ten or more documents share only where it comes first. Documents left
-    without a word go; a text with other lines stays, so nothing is lost but repeats."""
-    kept = line_dedup.drop_shared_lines(docs, keep_first=True)
+    """Keep a line that ten or more documents share only where it comes first, and so a passage of
+    50 words or more that two share. Documents left without a word go; a text with other lines stays,
+    so nothing is lost but repeats."""
+    kept = line_dedup.drop_shared_lines(docs, keep_first=True, long_words=50)
     return _with_length(kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs.columns)
 
 

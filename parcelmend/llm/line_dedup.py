@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelmend.llm.common import SPACE, ascii_lower, lines, packed, unpacked
+from parcelmend.llm.common import SPACE, ascii_lower, lines, packed, unpacked, words
 from parcelmend.sources.storage import written
 
 # Each line's occurrences are dealt over this many slices by document, so that a line held by a
@@ -29,30 +29,36 @@ def _identity(row: Column, id_col: str, text: str) -> tuple[Column, Column]:
 
 
 def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                 min_docs: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
+                 min_docs: int = 10, min_chars: int = 1, keep_first: bool = False,
+                 long_words: int | None = None) -> DataFrame:
     """(doc, version, n_dropped, keep) of each document that loses lines.
 
     `keep` lists (block, bits) for the blocks of 64 lines in which a line goes; a set bit keeps
     its line, and blocks not listed keep all. `version` is the text's hash: rows equal in id and
-    text count as one document.
+    text count as one document. Lines of `long_words` words or more go from two documents on.
     """
     row = F.col("row")
     keys = packed(docs).select(
         *_identity(row, id_col, text),
         F.posexplode(F.transform(lines(row[text]), line_key)).alias("pos", "key"))
+    line, needed = ["h1", "h2"], F.lit(min_docs)
+    length = []
+    if long_words is not None:
+        line, needed = [*line, "long"], F.when(F.col("long"), min(2, min_docs)).otherwise(min_docs)
+        length = [(F.size(words(F.col("key"))) >= long_words).alias("long")]
     occurrences = written(keys.where(F.length("key") >= min_chars).select(
         "doc", "version", "pos", F.xxhash64("key").alias("h1"),
-        F.xxhash64(F.lit(1), "key").alias("h2")))
+        F.xxhash64(F.lit(1), "key").alias("h2"), *length))
 
     sliced = occurrences.withColumn("slice", F.pmod(F.xxhash64("doc", "version"), F.lit(SLICES)))
     ordered = Window.partitionBy("h1", "h2", "slice").orderBy("doc", "version", "pos")
     here = F.struct("doc", "version")
     stream = sliced.repartitionByRange("h1", "slice").select(
-        "h1", "h2", F.struct("doc", "version", "pos").alias("at"),
+        *line, F.struct("doc", "version", "pos").alias("at"),
         (~F.lag(here).over(ordered).eqNullSafe(here)).cast("long").alias("new_doc"))
     shared = written(
-        stream.groupBy("h1", "h2").agg(F.sum("new_doc").alias("n_docs"), F.min("at").alias("first"))
-        .where(F.col("n_docs") >= min_docs).select("h1", "h2", "first"))
+        stream.groupBy(*line).agg(F.sum("new_doc").alias("n_docs"), F.min("at").alias("first"))
+        .where(F.col("n_docs") >= needed).select("h1", "h2", "first"))
 
     dropped = occurrences.join(shared, ["h1", "h2"])
     if keep_first:
@@ -73,15 +79,17 @@ def _dropped_positions(keep: Column) -> Column:
 
 
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                      min_docs: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
-    """The documents without lines found in `min_docs` documents or more.
+                      min_docs: int = 10, min_chars: int = 1, keep_first: bool = False,
+                      long_words: int | None = None) -> DataFrame:
+    """The documents without lines found in `min_docs` documents or more, or in two or more if
+    they have `long_words` words.
 
     With keep_first, a shared line stays at its first occurrence (smallest id, then position).
     Adds n_lines (before) and n_dropped. A null or empty text is one empty line, which is never
     shared, and comes back as an empty text. Every input row gives one row; columns named like
     an added one are replaced.
     """
-    bitmaps = keep_bitmaps(docs, id_col, text, min_docs, min_chars, keep_first)
+    bitmaps = keep_bitmaps(docs, id_col, text, min_docs, min_chars, keep_first, long_words)
     row = F.col("row")
     rows = packed(docs).select("row", *_identity(row, id_col, text)).alias("d")
     joined = rows.join(

@@ -36,6 +36,15 @@ def test_each_stage_does_its_part(spark):
     assert sum(r.piece == 0 for r in seen["packing"]) == len(seen["source mixing"])
 
 
+def test_a_long_passage_stays_once(spark):
+    rng = random.Random(22)
+    passage, short = prose(rng, 60, 5000), prose(rng, 40, 5000)
+    docs = documents(spark, [f"{prose(rng, 90, 5000)}\n{passage}\n{short}" for _ in range(3)])
+    got = sorted((r.doc_id, passage in r.text, short in r.text)
+                 for r in corpus_pipeline.drop_common_lines(spark, docs, "").collect())
+    assert got == [(0, True, True), (1, False, True), (2, False, True)]
+
+
 def test_empty_table(spark):
     for _, _, after in stages(spark, documents(spark, ["a"]).limit(0)):
         assert after.collect() == []
