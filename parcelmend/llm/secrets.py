@@ -2,7 +2,8 @@
 
 A key that fits no known form still gives itself away: it looks drawn at random from the
 alphabet of its encoding, which words, names and paths don't. Each long token is held against
-that model by three tests. Tokens that fail are ordinary text; the rest are reported.
+that model by three tests. Tokens that fail are ordinary text; the rest are reported. A token in one
+case with signs in it is judged by its longest part between them: the others are words or prefixes.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
 KINDS = ("assign", "access", "hex", "random")
 
-TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+# Shorter runs of letters and digits can't be told from words.
+TOKEN_CHARS = 20
+TOKEN = r"[A-Za-z0-9+/_-]{%d,}" % TOKEN_CHARS
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 # Encodings by what their tokens consist of, narrowest first. All need letters and digits.
@@ -29,6 +32,7 @@ ALPHABETS = (
     (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", DIGITS + LOWER[:6]),
     (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", DIGITS + LOWER[:6].upper()),
     (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", LOWER.upper() + DIGITS[2:8]),
+    (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", DIGITS + LOWER.upper()),
     (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", DIGITS + LOWER),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", LOWER.upper() + LOWER + DIGITS + "+/-_"),
 )
@@ -85,6 +89,15 @@ def _two_sided(z: Column) -> Column:
     return F.exp(-0.717 * F.abs(z) - 0.416 * z * z)
 
 
+def judged_part(token: Column) -> Column:
+    """What of a token is tested: all, or in one case with signs, the longest part between them that
+    is long enough for a token and has letters and digits. Null if there is none."""
+    parts = F.filter(F.split(token, "[+/_-]"), lambda x: (
+        F.length(x) >= TOKEN_CHARS) & x.rlike("[0-9]") & x.rlike("[A-Za-z]"))
+    longest = F.array_max(F.transform(parts, lambda x: F.struct(F.length(x).alias("size"), x.alias("part"))))
+    return F.when(token.rlike("[+/_-]") & ~(token.rlike("[a-z]") & token.rlike("[A-Z]")), longest["part"]).otherwise(token)
+
+
 def randomness(token: Column) -> Column:
     """The chance that a token drawn at random from its encoding's alphabet looks so uneven.
 
@@ -152,13 +165,14 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     whole = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(F.col(id_col), known_forms(whole).alias("base"), F.transform(
         F.filter(_matches(whole, TOKEN), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]")),
-        lambda m: F.struct(
-            m["start"].alias("start"), m["end"].alias("end"), randomness(m["value"]).alias("p"))).alias("tokens"))
+        lambda m: let(judged_part(m["value"]), lambda part: F.struct(
+            m["start"].alias("start"), m["end"].alias("end"), F.length(part).alias("size"),
+            randomness(part).alias("p")))).alias("tokens"))
     scored = written(found.select(id_col, "base", F.transform(
         F.filter("tokens", lambda t: t["p"].isNotNull()),
         lambda t: F.struct(
             t["start"].alias("start"), t["end"].alias("end"),
-            F.floor(F.log2(t["end"] - t["start"])).cast("int").alias("size_class"),
+            F.floor(F.log2(t["size"])).cast("int").alias("size_class"),
             F.least(F.floor(-10 * F.log10(F.greatest(t["p"], F.lit(1e-300)))), F.lit(LOWEST_LEVEL))
             .cast("int").alias("level"))).alias("tokens")))
     levels = _rejection_levels(scored.select(F.inline("tokens")), rate)

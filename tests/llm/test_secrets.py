@@ -40,5 +40,20 @@ def test_spans(spark):
     assert hits >= 0.9 * len(unknown) and false == 0
 
 
+def test_keys_in_one_case(spark):
+    # All keys are made up for this test.
+    rng = random.Random(10)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    draw = lambda letters, n: "".join(rng.choice(letters) for _ in range(n - 2)) + "9z"
+    keys = [draw(lower + digits, 32).upper() for _ in range(20)]
+    keys += [f"xk-live-{draw(lower + digits, 30)}" for _ in range(20)]
+    keys += [f"XK_{draw(lower + digits, 30)}".upper() for _ in range(20)]
+    plain = ["the-10-best-places-to-see-in-the-north", "docs/version2/getting_started/index", "MAX_RETRIES_FOR_STAGE_2_OF_THE_JOB"] * 10
+    got = {r.doc_id: r for r in secret_spans(documents(spark, [f"see {x} end" for x in keys + plain])).collect()}
+    found = [[(s.start, s.end) for s in got[i].added] == [(4, 4 + len(x))] for i, x in enumerate(keys)]
+    assert all(sum(found[i:i + 20]) >= 18 for i in (0, 20, 40))
+    assert not any(got[len(keys) + i].added for i in range(len(plain)))
+
+
 def test_empty_table(spark):
     assert secret_spans(documents(spark, ["a"]).limit(0)).collect() == []
