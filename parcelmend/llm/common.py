@@ -43,3 +43,13 @@ def unpacked(df: DataFrame, replaced: dict[str, Column], columns: list[str]) ->
     kept = [replaced[c].alias(c) if c in replaced else F.col(f"row.`{c}`").alias(c)
             for c in columns]
     return df.select(*kept, *[v.alias(c) for c, v in replaced.items() if c not in columns])
+
+
+def where_true(df: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` is true.
+
+    A plain filter on a computed column is pushed below the computation, which then runs twice.
+    This one looks at the finished rows.
+    """
+    rows = F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    return df.select(F.inline(F.filter(rows, lambda r: r[column])))

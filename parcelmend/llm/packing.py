@@ -1,14 +1,13 @@
 """Pack tokenised documents into training sequences of fixed length.
 
 Best fit, hierarchically: every task packs its own pieces and closes the sequences that are
-nearly full. The others come back as items, merged from ever fewer tasks, until one task can
-pack what is left. Only lengths travel.
+nearly full. The others come back as items, merged from fewer tasks, until merging no longer
+helps or one task could pack what was left. Only lengths travel.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,78 +16,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelmend.llm.tokens import byte_tokenizer
 from parcelmend.sources.storage import written
 
 # Underfull sequences that one task repacks.
 OPEN_PER_TASK = 100_000
-# Words whose ids a task remembers, about 200 bytes each.
-KNOWN_WORDS = 1 << 19
-
-
-class WordTokenizer:
-    """Token ids of texts, as little-endian 32-bit numbers, remembering frequent words.
-
-    A byte-level tokenizer always starts a new token at a space before a visible character, so
-    the ids of a text are those of its words with the spaces before them. Texts with other
-    white space after a space are encoded whole.
-    """
-
-    UNEVEN_SPACE = re.compile(r" (?:\s|$)")
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.model = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        vocabulary = self.model.get_vocab()
-        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-
-    def whole(self, text: str) -> bytes:
-        return self._ids(text).tobytes()
-
-    def _ids(self, text: str) -> np.ndarray:
-        # The fast form leaves out the tokens' places in the text.
-        return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 1000):
-            some = words[at: at + 1000]
-            ids = self._ids(" " + " ".join(some))
-            cuts = np.flatnonzero(self.opens_word[ids]).tolist() + [len(ids)]
-            raw = ids.tobytes()
-            self.known.update((w, raw[4 * a: 4 * b]) for w, a, b in zip(some, cuts[:-1], cuts[1:], strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if self.UNEVEN_SPACE.search(t) else t.split(" ") for t in texts]
-        new = list({w for ws in split if ws for w in ws[1:]} - self.known.keys())
-        self._learn(new)
-        ids = self.known.__getitem__
-        out = [self.whole(t) if ws is None else self.whole(ws[0]) + b"".join(map(ids, ws[1:]))
-               for t, ws in zip(texts, split)]
-        if len(self.known) > KNOWN_WORDS:
-            for w in new:
-                del self.known[w]
-        return out
-
-
-_tokenizers: dict[str, WordTokenizer] = {}
 
 
 def _cut(path: str, length: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if path not in _tokenizers:
-            _tokenizers[path] = WordTokenizer(path)
+        tokenizer = byte_tokenizer(path)
         end = np.array([end_id], "<u4").tobytes()
         key = TaskContext.get().partitionId() << 40
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 rows = []
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for i, ids in enumerate(_tokenizers[path].encode(texts)):
-                    ids += end
+                for i, text in enumerate(part.column(1).to_pylist()):
+                    ids = tokenizer.encode(text or "").astype("<u4").tobytes() + end
                     n = len(ids) // 4
                     cuts = [0, *range(n % length or length, n + 1, length)]
                     rows += [(i, k, a, b - a, ids[4 * a: 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
@@ -108,7 +53,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: in
 
     Documents longer than `length` are cut into pieces of that length, the first being what is
     left over. `ids` holds little-endian unsigned 32-bit numbers. A null text is empty and has
-    the end mark alone. Keys are unique, but new each time the rows are computed.
+    the end mark alone; repeated rows each have pieces of their own. Keys are unique, but new
+    each time the rows are computed.
     """
     return docs.select(F.col(id_col).alias("id"), text).mapInArrow(
         _cut(tokenizer, length, end_id),
@@ -159,18 +105,19 @@ def _packed(level: int, capacity: int, nearly: float):
 def pack(items: DataFrame, capacity: int = 1024, nearly: float = 0.995) -> DataFrame:
     """(key, sequence_id, offset) for items (key, length) with lengths from 1 to `capacity`.
 
-    Sequences filled to `nearly` are closed where they arise; the rest are packed again.
+    Sequences filled to `nearly` are closed where they arise; the rest are packed again, at most
+    OPEN_PER_TASK in a task, for as long as a round lowers their number by a hundredth.
     """
     schema = "key long, bin long, offset long, fill long, open boolean"
-    level, tasks, levels = 0, None, []
+    level, tasks, still_open, levels = 0, None, None, []
     while True:
         placed = written(items.select("key", "length").mapInArrow(_packed(level, capacity, nearly), schema))
         levels.append(placed)
         items = placed.where("open AND offset = 0").select(F.col("bin").alias("key"), F.col("fill").alias("length"))
-        if tasks == 1:
+        before, still_open = still_open, items.count()
+        if tasks == 1 or not still_open or (before and still_open > 0.99 * before):
             break
-        needed = -(-items.count() // OPEN_PER_TASK)
-        tasks = max(1, needed if tasks is None else min(needed, tasks // 2))
+        tasks = -(-still_open // OPEN_PER_TASK)
         items = items.repartition(tasks)
         level += 1
     result = levels[0].select("key", "bin", "offset")

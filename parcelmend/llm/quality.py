@@ -60,7 +60,8 @@ def repeated_words(word_list: Column) -> Column:
                                   (a["n"] + s + WINDOW - F.greatest(s, a["end"])).alias("n")),
             lambda a: a["n"])
 
-    twos = joined(word_list, 1)
+    # Each list is bound once: inside a lambda, the expression behind it would run for every word.
+    twos = let(word_list, lambda w: joined(w, 1))
     runs = let(let(twos, lambda h: joined(h, 2)), lambda h: joined(h, 4))
     return F.coalesce(let(runs, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h),
                                                  covered(h))), F.lit(0)).cast("long")

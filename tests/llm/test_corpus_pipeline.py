@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 import corpus_pipeline
@@ -36,6 +37,13 @@ def test_each_stage_does_its_part(spark):
     assert sum(r.piece == 0 for r in seen["packing"]) == len(seen["source mixing"])
 
 
+def test_long_documents_take_linear_time(spark):
+    docs = documents(spark, [prose(random.Random(i), 30_000, 10 ** 6) for i in range(16)])
+    began = time.monotonic()
+    assert corpus_pipeline.clean(spark, docs, "").agg({"n_chars": "sum"}).first()[0] > 10 ** 6
+    assert time.monotonic() - began < 60
+
+
 def test_a_long_passage_stays_once(spark):
     rng = random.Random(22)
     passage, short = prose(rng, 60, 5000), prose(rng, 40, 5000)

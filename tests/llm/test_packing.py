@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from parcelmend.llm import packing
+from parcelmend.llm.tokens import byte_tokenizer
 from tests.llm.corpora import documents, odd_texts, prose
 
 
@@ -19,14 +20,17 @@ def uneven_texts():
                           "1234 5678,90 !? Ġ Ġa", "你好 世界", "tab\there \tthere", "é ́x"]
 
 
-def test_remembered_words_give_the_same_ids(tokenizer_path, monkeypatch):
+def test_ids_equal_those_of_the_tokenizers_library(tokenizer_path):
     from tokenizers import Tokenizer
 
-    monkeypatch.setattr(packing, "KNOWN_WORDS", 50)
-    ours, plain = packing.WordTokenizer(tokenizer_path), Tokenizer.from_file(tokenizer_path)
-    texts = [t or "" for t in uneven_texts()] * 2
-    for got, text in zip(ours.encode(texts) + ours.encode(texts), texts * 2):
-        assert np.frombuffer(got, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+    ours, plain = byte_tokenizer(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+    rng = random.Random(3)
+    parts = ["<|endoftext|>", " ", "\n", "\t", "a", "'s", "é", "1", "\xa0", "\u3000", "\U0001f600", "Don't", "_", "\x00", "\x85"]
+    texts = [t or "" for t in uneven_texts()] + ["".join(rng.choices(parts, k=20)) for _ in range(500)]
+    for special in (True, False):
+        plain.encode_special_tokens = not special
+        for text in texts:
+            assert ours.encode(text, special).tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
 def test_documents_come_back_whole(spark, tokenizer_path, monkeypatch):
