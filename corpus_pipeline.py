@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmend.llm import line_dedup, mixing, near_dup, packing, quality
+from parcelmend.llm.common import where_true
 from parcelmend.sources.storage import written
 
 
@@ -22,7 +23,7 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop failing lines, and documents that are short, repetitive or mostly failing lines."""
-    return _with_length(quality.clean_lines(docs).where("kept"), docs.columns)
+    return _with_length(where_true(quality.clean_lines(docs), "kept"), docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
