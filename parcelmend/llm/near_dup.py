@@ -203,9 +203,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     nothing, nor are rows without an id. Rows with equal ids are one document, linked if any of
     its texts is.
 
-    Texts with equal sets are first reduced to the one with the smallest id. In each bucket,
-    rounds of stars follow: hubs are the members that meet most others, three times as many in each
-    round. Larger buckets are then searched for links between the members still unconnected, so
+    Texts with equal sets are first reduced to the one with the smallest id. Each text is compared
+    with the hub that meets most others. Then rounds of stars follow in each bucket between texts
+    still unconnected: hubs are the members that meet most others, more in each round. Larger buckets are then searched for links between the members still unconnected, so
     every similar pair that shares a bucket ends up in one component.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
@@ -224,27 +224,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     ranked = written(buckets.join(weight, "id").select("bucket", "id", "met", "weight", place.alias("place")))
 
     texts = source.join(ranked.select("id").distinct(), "id", "left_semi")
-    components = ranked.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct()
-    tested = links = None
+    components = written(ranked.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct())
+    tested = None
 
     def linked(pairs: DataFrame) -> None:
-        """Test the pairs that weren't tested before, and connect those that are similar."""
-        nonlocal tested, links, components
+        """Test the pairs that weren't tested before, and join the components of similar ones."""
+        nonlocal tested, components
         if tested is not None:
             pairs = pairs.join(tested, ["hub", "member"], "left_anti")
         pairs = written(pairs)
         if pairs.isEmpty():
             return
         tested = pairs if tested is None else tested.union(pairs)
+        of = components.alias("h"), components.alias("m")
         found = written(_confirmed(texts, pairs, shingle_words, percent))
-        if found.isEmpty():
+        bridges = written(found.join(of[0], F.col("hub") == F.col("h.node")).join(
+            of[1], F.col("member") == F.col("m.node")).where("h.component != m.component").select(
+            F.col("h.component").alias("a"), F.col("m.component").alias("b")).distinct())
+        if bridges.isEmpty():
             return
-        links = found if links is None else links.union(found)
-        joined = connected_components(links, "hub", "member")
-        components = written(ranked.select(F.col("id").alias("node")).distinct().join(
-            joined, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
-
-    done, upto = 0, 1
+        moved = written(connected_components(bridges, "a", "b").select(
+            F.col("node").alias("component"), F.col("component").alias("into")))
+        components = written(components.join(moved, "component", "left").select(
+            "node", F.coalesce("into", "component").alias("component")))
+
+    # Of all hubs that a text meets, the one that meets most others is likely the group's centre.
+    first = ranked.where("place = 1").select("bucket", F.col("id").alias("hub"), F.col("weight").alias("hub_weight"))
+    linked(ranked.where("place > 1").join(first, "bucket").groupBy(F.col("id").alias("member")).agg(
+        F.max_by("hub", F.struct("hub_weight", "hub")).alias("hub")).select("hub", "member"))
+    done, upto = 0, HUBS // 3
     while upto <= HUBS and not ranked.where(F.col("met") > done + 1).isEmpty():
         placed = ranked.where(F.col("met") > done + 1).join(
             components.withColumnRenamed("node", "id"), "id")
