@@ -26,8 +26,8 @@ from parcelmend.sources.storage import written
 PART_PAIRS = 1 << 21
 # Counts in a row of a vector, and vectors that are summed at a time.
 CHUNK, FAN_IN = 1 << 16, 16
-# Documents and bytes of text aligned at once, about.
-PIECE_DOCS, PIECE_BYTES = 500, 4_000_000
+# Documents and bytes of tokens aligned at once, about.
+PIECE_DOCS, PIECE_BYTES = 500, 2_000_000
 
 
 class PieceTokenizer:
@@ -54,10 +54,11 @@ def _lengths(token_bytes: dict[int, bytes]) -> np.ndarray:
     return lengths
 
 
-def _encoded(a_path: str, b_path: str):
-    """Batches of (id, text) to (id, a, b), the token ids as unsigned 32-bit numbers."""
+def _encoded(a_path: str, b_path: str, lengths: tuple):
+    """Batches of (id, text) to (id, a, b), the token ids as numbers of as few bytes as they need."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = byte_tokenizer(a_path), piece_tokenizer(b_path)
+        kinds = [np.min_scalar_type(len(x)) for x in lengths]
         for batch in batches:
             for at in range(0, len(batch), PIECE_DOCS):
                 part = batch.slice(at, PIECE_DOCS)
@@ -66,21 +67,30 @@ def _encoded(a_path: str, b_path: str):
                 for text, b in zip(texts, second.model.encode(texts, num_threads=1)):
                     whole = f" {text}"
                     a, raw = first.encode(whole, special=False), whole.encode()
-                    same = text and all(
-                        b"".join(map(t.token_bytes.__getitem__, ids)) == raw for t, ids in ((first, a.tolist()), (second, b)))
-                    tokens.append((a.astype("<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else (b"", b""))
+                    # A byte-level tokenizer changes no byte, so the length tells enough.
+                    same = text and lengths[0][a].sum() == len(raw) and b"".join(map(second.token_bytes.__getitem__, b)) == raw
+                    tokens.append((a.astype(kinds[0]).tobytes(), np.array(b, kinds[1]).tobytes()) if same else (b"", b""))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0)] + [pa.array(x, pa.binary()) for x in zip(*tokens)], names=["id", "a", "b"])
     return encode
 
 
+@cache
+def _digits(bits: int) -> np.ndarray:
+    """The digits of all numbers with so many bits, after zero bytes and before one more."""
+    width = len(str(1 << bits))
+    return np.array([str(i).encode().rjust(width, b"\0") + b"\0" for i in range(1 << bits)], f"S{width + 1}").view(
+        np.uint8).reshape(-1, width + 1)
+
+
 class Aligned:
     """The tokens of some documents side by side. Every stretch of text between two token ends is a
     link: the one token of each tokenizer that holds it overlap there, and nowhere else."""
 
     def __init__(self, batch: pa.RecordBatch, a_lengths: np.ndarray, b_lengths: np.ndarray):
         raw = [batch.column(k).to_pylist() for k in (1, 2)]
-        self.a, self.b = (np.frombuffer(b"".join(r), "<u4").astype(np.int64) for r in raw)
+        kinds = [np.min_scalar_type(len(x)) for x in (a_lengths, b_lengths)]
+        self.a, self.b = (np.frombuffer(b"".join(r), kind).astype(np.int64) for r, kind in zip(raw, kinds))
         # Both tokenizers cover each document with the same bytes, so documents stay in step.
         a_ends, b_ends = np.cumsum(a_lengths[self.a]), np.cumsum(b_lengths[self.b])
         size = int(a_ends[-1]) + 1 if len(a_ends) else 1
@@ -91,7 +101,7 @@ class Aligned:
         self.link_a = np.cumsum(self.ends_a) - self.ends_a
         self.link_b = np.cumsum(self.ends_b) - self.ends_b
         # How many tokens and links there are up to each document.
-        self.docs_a, self.docs_b = (np.cumsum([0] + [len(x) // 4 for x in r]) for r in raw)
+        self.docs_a, self.docs_b = (np.cumsum([0] + [len(x) // kind.itemsize for x in r]) for r, kind in zip(raw, kinds))
         closing = np.concatenate([[0], a_ends])[self.docs_a]
         self.docs = np.searchsorted(cuts, closing, "right")
         self.docs[closing == 0] = 0
@@ -118,13 +128,10 @@ class Aligned:
         mark[place_a[through_a - 1]], mark[place_b[through_b - 1]] = ord("|"), ord(";")
         ends = self.docs_a + self.docs_b
         mark[ends[1:][np.diff(ends) > 0] - 1] = 0
-        width = len(str(ids.max(initial=0)))
-        text = np.zeros((n, width + 1), np.uint8)
-        for digit in range(width):
-            left = ids // 10 ** digit
-            text[:, width - 1 - digit] = np.where((left > 0) | (digit == 0), left % 10 + ord("0"), 0)
-        text[:, width] = mark
-        used = np.concatenate([[0], np.cumsum(np.count_nonzero(text, axis=1))])[ends]
+        digits = _digits(int(ids.max(initial=0)).bit_length())
+        text = digits[ids]
+        text[:, -1] = mark
+        used = np.concatenate([[0], np.cumsum(np.count_nonzero(digits, axis=1)[ids] + (mark > 0))])[ends]
         flat = text.ravel()
         return pa.Array.from_buffers(pa.string(), len(ends) - 1, [
             None, pa.py_buffer(used.astype(np.int32).tobytes()), pa.py_buffer(flat[flat > 0].tobytes())])
@@ -176,7 +183,9 @@ def _counted(part, lengths: tuple):
         function, known = part.value
         total = np.zeros(len(known), np.int64)
         for _, aligned in _aligned(batches, lengths):
-            total += np.bincount(_places(function, known, aligned.pairs(len(lengths[1])))[0], minlength=len(known))
+            pairs, times = np.unique(aligned.pairs(len(lengths[1])), return_counts=True)
+            place, own = _places(function, known, pairs)
+            total[place] += times[own]
         starts = [at for at in range(0, len(total), CHUNK) if total[at: at + CHUNK].any()]
         yield pa.RecordBatch.from_arrays([
             pa.array([TaskContext.get().partitionId()] * len(starts), pa.int64()), pa.array(starts, pa.int64()),
@@ -228,7 +237,7 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str =
     id_type = docs.schema[id_col].dataType.simpleString()
     lengths = _lengths(byte_tokenizer(byte_level).token_bytes), _lengths(piece_tokenizer(pieces).token_bytes)
     tokens = written(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).mapInArrow(
-        _encoded(byte_level, pieces), f"id {id_type}, a binary, b binary"))
+        _encoded(byte_level, pieces, lengths), f"id {id_type}, a binary, b binary"))
 
     pairs = written(tokens.mapInArrow(_distinct_pairs(lengths), "pair long").distinct())
     n_parts = max(1, -(-pairs.count() // PART_PAIRS))
