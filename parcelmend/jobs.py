@@ -1,4 +1,5 @@
-"""Jobs: each takes a SparkSession and the folder holding the tables and returns a DataFrame.
+"""Jobs: each takes a SparkSession and the tables, and returns a DataFrame. The tables are a folder
+that holds them as files, or a mapping of their names to DataFrames.
 
 Jobs that publish (the reconciliation and its reports) write under a working location, by
 default a fresh folder below the shared folder named by `spark.checkpoint.dir`.
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmend import schemas
-from parcelmend.operators import analysis, candidates as cand, matching, reports, updates, validation
+from parcelmend.operators import aliases, analysis, candidates as cand, matching, reports, updates, validation
 from parcelmend.plans.reconcile import Reconciliation
 from parcelmend.settings import RunSettings
 from parcelmend.sources.storage import Workspace, written
-from parcelmend.sources.tables import Tables
+from parcelmend.sources.tables import Source, check_files, tables_of
 
 
 def _settings(as_of=None, **changes) -> RunSettings:
@@ -22,31 +23,37 @@ def _settings(as_of=None, **changes) -> RunSettings:
     return s.with_(**changes) if changes else s
 
 
-def _lazy(spark: SparkSession, folder: str, as_of=None, **changes) -> Reconciliation:
+def _lazy(spark: SparkSession, folder: Source, as_of=None, lookup=None, **changes) -> Reconciliation:
     """A run that materialises its shared steps in a fresh location but publishes nothing."""
     settings = _settings(as_of, **changes)
     ws = Workspace.fresh(spark, f"query-{settings.run_stamp}")
-    return Reconciliation(spark, Tables(spark, folder), settings, ws, publish=False)
+    return Reconciliation(spark, tables_of(spark, folder), settings, ws, lookup, publish=False)
 
 
-def _run(spark: SparkSession, folder: str, as_of=None, work_dir: str | None = None,
-         label: str = "reconcile", **changes) -> Reconciliation:
+def _run(spark: SparkSession, folder: Source, as_of=None, work_dir: str | None = None,
+         label: str = "reconcile", lookup=None, **changes) -> Reconciliation:
     settings = _settings(as_of, **changes)
     ws = (Workspace.of_run(spark, work_dir, folder, settings) if work_dir
           else Workspace.fresh(spark, f"{label}-{settings.run_stamp}"))
-    return Reconciliation(spark, Tables(spark, folder), settings, ws)
+    return Reconciliation(spark, tables_of(spark, folder), settings, ws, lookup)
+
+
+def _workspace(spark: SparkSession, folder: Source, work_dir: str | None, label: str) -> Workspace:
+    """A fresh location, or the part of `work_dir` for these inputs."""
+    return Workspace.of_run(spark, work_dir, folder, label, label) if work_dir else Workspace.fresh(spark, label)
 
 
 # -- the whole run ---------------------------------------------------------------------------
 
-def reconcile_addresses(spark: SparkSession, folder: str, as_of=None,
-                        work_dir: str | None = None) -> DataFrame:
+def reconcile_addresses(spark: SparkSession, folder: Source, as_of=None,
+                        work_dir: str | None = None, lookup=None) -> DataFrame:
     """Fill incomplete recent addresses from unambiguous valid matches; publish the snapshot,
-    the reports and the summary; return the updates."""
-    return _run(spark, folder, as_of, work_dir).run().updates
+    the reports and the summary; return the updates. `lookup` names another source of lot links and
+    address records than the tables, such as the live service."""
+    return _run(spark, folder, as_of, work_dir, lookup=lookup).run().updates
 
 
-def resume_reconcile_run(spark: SparkSession, folder: str, work_dir: str | None = None,
+def resume_reconcile_run(spark: SparkSession, folder: Source, work_dir: str | None = None,
                          as_of=None) -> DataFrame:
     """Run (or finish a stopped run) at a fixed working location; completed steps are reused."""
     if work_dir is None:
@@ -55,34 +62,34 @@ def resume_reconcile_run(spark: SparkSession, folder: str, work_dir: str | None
     return _run(spark, folder, as_of, work_dir).run().updates
 
 
-def backfill_reconcile(spark: SparkSession, folder: str, as_of=None,
+def backfill_reconcile(spark: SparkSession, folder: Source, as_of=None,
                        work_dir: str | None = None) -> DataFrame:
     """The reconciliation over the whole register history (no 90-day windows)."""
     return _run(spark, folder, as_of, work_dir, label="backfill", lookback_days=None).run().updates
 
 
-def publish_address_snapshot(spark: SparkSession, folder: str, as_of=None,
+def publish_address_snapshot(spark: SparkSession, folder: Source, as_of=None,
                              work_dir: str | None = None) -> DataFrame:
     return _run(spark, folder, as_of, work_dir).run().address_snapshot
 
 
-def reconcile_summary(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def reconcile_summary(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return _lazy(spark, folder, as_of).summary()
 
 
-def no_match_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def no_match_report(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return _lazy(spark, folder, as_of).no_match()
 
 
-def exception_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def exception_report(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return _lazy(spark, folder, as_of).exceptions()
 
 
-def address_change_set(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def address_change_set(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return _lazy(spark, folder, as_of).change_set()
 
 
-def write_run_reports(spark: SparkSession, folder: str, as_of=None,
+def write_run_reports(spark: SparkSession, folder: Source, as_of=None,
                       work_dir: str | None = None) -> DataFrame:
     """Publish both reports under the run stamp; one row per report with its row count."""
     run = _run(spark, folder, as_of, work_dir)
@@ -99,117 +106,117 @@ def write_run_reports(spark: SparkSession, folder: str, as_of=None,
 
 # -- candidates ------------------------------------------------------------------------------
 
-def stage_candidates(spark: SparkSession, folder: str, as_of=None,
+def stage_candidates(spark: SparkSession, folder: Source, as_of=None,
                      work_dir: str | None = None) -> DataFrame:
     """Stage the run's candidates (written once, read back)."""
     return _run(spark, folder, as_of, work_dir, label="stage").candidates()
 
 
-def dealing_candidates(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    return cand.dealing_candidates(Tables(spark, folder), _settings(as_of))
+def dealing_candidates(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
+    return cand.dealing_candidates(tables_of(spark, folder), _settings(as_of))
 
 
-def auto_candidates(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    return cand.auto_candidates(Tables(spark, folder), _settings(as_of))
+def auto_candidates(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
+    return cand.auto_candidates(tables_of(spark, folder), _settings(as_of))
 
 
-def candidate_branch_overlap(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    return cand.candidate_branch_overlap(Tables(spark, folder), _settings(as_of))
+def candidate_branch_overlap(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
+    return cand.candidate_branch_overlap(tables_of(spark, folder), _settings(as_of))
 
 
-def distinct_candidate_lots(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def distinct_candidate_lots(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return _lazy(spark, folder, as_of).lots()
 
 
-def incomplete_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return cand.incomplete_addresses(Tables(spark, folder)["address"])
+def incomplete_addresses(spark: SparkSession, folder: Source) -> DataFrame:
+    return cand.incomplete_addresses(tables_of(spark, folder)["address"])
 
 
-def recent_dealings(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    return cand.recent_dealings(Tables(spark, folder)["responsibility_change_event"], _settings(as_of))
+def recent_dealings(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
+    return cand.recent_dealings(tables_of(spark, folder)["responsibility_change_event"], _settings(as_of))
 
 
-def recent_auto_properties(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    return cand.recent_auto_properties(Tables(spark, folder)["property"], _settings(as_of))
+def recent_auto_properties(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
+    return cand.recent_auto_properties(tables_of(spark, folder)["property"], _settings(as_of))
 
 
-def lot_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return cand.lot_keys(Tables(spark, folder)["lot"])
+def lot_keys(spark: SparkSession, folder: Source) -> DataFrame:
+    return cand.lot_keys(tables_of(spark, folder)["lot"])
 
 
-def current_property_lots(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+def current_property_lots(spark: SparkSession, folder: Source) -> DataFrame:
+    t = tables_of(spark, folder)
     return cand.current_property_lots(t["property_lot"], t["lot"])
 
 
-def responsible_party(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+def responsible_party(spark: SparkSession, folder: Source) -> DataFrame:
+    t = tables_of(spark, folder)
     return cand.responsible_party(t["responsibility"], t["agency"])
 
 
-def format_register_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+def format_register_addresses(spark: SparkSession, folder: Source) -> DataFrame:
+    t = tables_of(spark, folder)
     return cand.formatted_addresses(t["address"], t["suburb"])
 
 
 # -- lookups and matching --------------------------------------------------------------------
 
-def usable_links(spark: SparkSession, folder: str) -> DataFrame:
-    return matching.usable_links(Tables(spark, folder)["lot_link"])
+def usable_links(spark: SparkSession, folder: Source) -> DataFrame:
+    return matching.usable_links(tables_of(spark, folder)["lot_link"])
 
 
-def quarantine_lot_links(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+def quarantine_lot_links(spark: SparkSession, folder: Source, work_dir: str | None = None) -> DataFrame:
     """Write the links that can never match, with a reason, apart from the usable ones."""
-    links = Tables(spark, folder)["lot_link"]
-    ws = Workspace(spark, work_dir) if work_dir else Workspace.fresh(spark, "lot-links")
+    links = tables_of(spark, folder)["lot_link"]
+    ws = _workspace(spark, folder, work_dir, "lot-links")
     ws.materialise("usable_links", lambda: matching.usable_links(links))
     return ws.materialise("quarantine", lambda: matching.quarantine_lot_links(links))
 
 
-def principal_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return matching.principal_addresses(Tables(spark, folder)["source_address"])
+def principal_addresses(spark: SparkSession, folder: Source) -> DataFrame:
+    return matching.principal_addresses(tables_of(spark, folder)["source_address"])
 
 
-def dedupe_source_snapshot(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+def dedupe_source_snapshot(spark: SparkSession, folder: Source, work_dir: str | None = None) -> DataFrame:
     """Write a snapshot with one row per record: rows with equal objectid are copies."""
-    ws = Workspace(spark, work_dir) if work_dir else Workspace.fresh(spark, "source-snapshot")
-    return ws.materialise("source_address", lambda: Tables(spark, folder)["source_address"].dropDuplicates(["objectid"]))
+    ws = _workspace(spark, folder, work_dir, "source-snapshot")
+    return ws.materialise("source_address", lambda: tables_of(spark, folder)["source_address"].dropDuplicates(["objectid"]))
 
 
-def candidate_lot_links(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def candidate_lot_links(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return _lazy(spark, folder, as_of).links()
 
 
-def candidate_source_addresses(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    return _lazy(spark, folder, as_of).records()
+def candidate_source_addresses(spark: SparkSession, folder: Source, as_of=None, lookup=None) -> DataFrame:
+    return _lazy(spark, folder, as_of, lookup).records()
 
 
-def linked_source_addresses(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def linked_source_addresses(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return _lazy(spark, folder, as_of).linked()
 
 
-def candidate_matches(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def candidate_matches(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return _lazy(spark, folder, as_of).matches()
 
 
-def counted_matches(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def counted_matches(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return _lazy(spark, folder, as_of).counted()
 
 
-def shared_source_matches(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def shared_source_matches(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return reports.shared_source_matches(_lazy(spark, folder, as_of).counted())
 
 
-def no_match_diagnosis(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def no_match_diagnosis(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     run = _lazy(spark, folder, as_of)
     return matching.no_match_diagnosis(run.no_match(), run.tables["lot_link"],
                                        run.tables["source_address"])
 
 
-def auto_single_matches(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def auto_single_matches(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     """Single matches of the automatic-creation rule alone, from records that its own candidates
     look up."""
-    tables = Tables(spark, folder)
+    tables = tables_of(spark, folder)
     staged = written(cand.auto_candidates(tables, _settings(as_of)).distinct())
     links = written(matching.candidate_lot_links(cand.distinct_lots(staged), tables["lot_link"]))
     records = matching.candidate_source_addresses(links, tables["source_address"])
@@ -222,135 +229,145 @@ def auto_single_matches(spark: SparkSession, folder: str, as_of=None) -> DataFra
 
 # -- validation ------------------------------------------------------------------------------
 
-def normalise_components(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def normalise_components(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     single = _lazy(spark, folder, as_of).single()
     return validation.with_components(single).select(
         "property_id", "address_id", "unique_id", "objectid", *schemas.ADDRESS_COMPONENTS,
         "address_type_id")
 
 
-def resolve_suburbs(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def resolve_suburbs(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     run = _lazy(spark, folder, as_of)
     return validation.with_suburb(run.single(), run.tables["suburb"]).select(
         "property_id", "objectid", "suburb_id")
 
 
-def vocabulary_canonical(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.vocabulary_canonical(Tables(spark, folder)["reference_code"])
+def vocabulary_canonical(spark: SparkSession, folder: Source) -> DataFrame:
+    return validation.vocabulary_canonical(tables_of(spark, folder)["reference_code"])
 
 
-def validate_road_types(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def validate_road_types(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     run = _lazy(spark, folder, as_of)
     vocab = validation.vocabulary_canonical(run.tables["reference_code"])
     return validation.with_road_types(run.single(), vocab).select(
         "property_id", "road_1_type", "road_2_type", "road_types_valid")
 
 
-def validate_unit_types(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def validate_unit_types(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     run = _lazy(spark, folder, as_of)
     vocab = validation.vocabulary_canonical(run.tables["reference_code"])
     return validation.with_unit_type(run.single(), vocab, run.settings).select(
         "property_id", "unit_type", "unit_type_valid")
 
 
-def validate_level_types(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def validate_level_types(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     run = _lazy(spark, folder, as_of)
     vocab = validation.vocabulary_canonical(run.tables["reference_code"])
     return validation.with_level_type(run.single(), vocab, run.settings).select(
         "property_id", "level_type", "level_type_valid")
 
 
-def classify_updates(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def classify_updates(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return _lazy(spark, folder, as_of).assessed().select(
         "property_id", "address_id", "unique_id", "objectid", *schemas.ADDRESS_COMPONENTS,
         "suburb_id", "address_type_id", "valid", "exception_reason")
 
 
-def version_updates(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def version_updates(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     run = _lazy(spark, folder, as_of)
     valid = run.assessed().filter(F.col("valid"))
     return updates.version_updates(valid, run.tables["address"], run.settings)
 
 
-def title_case_names(spark: SparkSession, folder: str) -> DataFrame:
+def title_case_names(spark: SparkSession, folder: Source) -> DataFrame:
     from parcelmend.functions import title_case
-    src = Tables(spark, folder)["source_address"]
+    src = tables_of(spark, folder)["source_address"]
     names = src.select("roadname").filter(F.col("roadname").isNotNull()).distinct()
     return names.select("roadname", title_case("roadname").alias("title"))
 
 
 # -- reports for people ----------------------------------------------------------------------
 
-def exception_reason_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def exception_reason_counts(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return reports.exception_reason_counts(_lazy(spark, folder, as_of).exceptions())
 
 
-def unmatched_source_suburbs(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def unmatched_source_suburbs(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return reports.unmatched_source_suburbs(_lazy(spark, folder, as_of).assessed())
 
 
-def unknown_type_values(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def unknown_type_values(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     return reports.unknown_type_values(_lazy(spark, folder, as_of).assessed())
 
 
-def merge_consistent_matches(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def merge_consistent_matches(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     counted = _lazy(spark, folder, as_of).counted()
     return reports.merge_consistent_matches(validation.with_components(counted))
 
 
+def propose_multi_match_addresses(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
+    counted = _lazy(spark, folder, as_of).counted()
+    return reports.propose_multi_match_addresses(validation.with_components(counted))
+
+
+def suggest_suburb_aliases(spark: SparkSession, folder: Source) -> DataFrame:
+    t = tables_of(spark, folder)
+    return aliases.suggest_suburb_aliases(t["source_address"], t["suburb"])
+
+
 # -- measurements ----------------------------------------------------------------------------
 
-def register_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+def register_quality_checks(spark: SparkSession, folder: Source) -> DataFrame:
     """Read all twelve tables against their declared schemas (a mismatch fails the job) and
     count key, repetition and reference violations."""
-    tables = Tables(spark, folder)
+    tables = tables_of(spark, folder)
     names = list(schemas.TABLES)
-    for name in names:
-        tables[name]
+    for name in names if isinstance(folder, str) else ():
+        check_files(spark, folder, name)
     return analysis.register_quality_checks(tables, names)
 
 
-def batch_lookup_keys(spark: SparkSession, folder: str, as_of=None, batch_size: int = 200) -> DataFrame:
+def batch_lookup_keys(spark: SparkSession, folder: Source, as_of=None, batch_size: int = 200) -> DataFrame:
     run = _lazy(spark, folder, as_of)
     return analysis.batch_keys(run.lots(), "ptlotsecpn", batch_size)
 
 
-def reference_data_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+def reference_data_conflicts(spark: SparkSession, folder: Source) -> DataFrame:
+    t = tables_of(spark, folder)
     return analysis.reference_data_conflicts(t["suburb"], t["reference_code"])
 
 
-def lot_link_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+def lot_link_coverage(spark: SparkSession, folder: Source) -> DataFrame:
+    t = tables_of(spark, folder)
     return analysis.lot_link_coverage(t["lot"], t["lot_link"])
 
 
-def address_completeness_by_suburb(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+def address_completeness_by_suburb(spark: SparkSession, folder: Source) -> DataFrame:
+    t = tables_of(spark, folder)
     return analysis.address_completeness_by_suburb(t["address"], t["suburb"])
 
 
-def incomplete_backlog_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+def incomplete_backlog_by_month(spark: SparkSession, folder: Source) -> DataFrame:
+    t = tables_of(spark, folder)
     return analysis.incomplete_backlog_by_month(t["property"], t["address"])
 
 
-def shared_register_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.shared_register_addresses(Tables(spark, folder)["property"])
+def shared_register_addresses(spark: SparkSession, folder: Source) -> DataFrame:
+    return analysis.shared_register_addresses(tables_of(spark, folder)["property"])
 
 
-def match_key_skew(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.match_key_skew(Tables(spark, folder)["source_address"])
+def match_key_skew(spark: SparkSession, folder: Source) -> DataFrame:
+    return analysis.match_key_skew(tables_of(spark, folder)["source_address"])
 
 
-def approx_match_key_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+def approx_match_key_heavy_hitters(spark: SparkSession, folder: Source) -> DataFrame:
     """Match keys with at least 1% of the snapshot's rows, counted approximately."""
     from parcelmend.functions import match_key
-    keys = Tables(spark, folder)["source_address"].select(match_key().alias("unique_id"))
+    keys = tables_of(spark, folder)["source_address"].select(match_key().alias("unique_id"))
     return analysis.approx_heavy_hitters(keys, "unique_id", support=0.01, error=0.0005)
 
 
-def approx_summary_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def approx_summary_counts(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     """The summary's distinct-address counts from HyperLogLog++ sketches (0.5% standard
     error); the updated row count is exact."""
     run = _lazy(spark, folder, as_of)
@@ -366,24 +383,24 @@ def approx_summary_counts(spark: SparkSession, folder: str, as_of=None) -> DataF
                            F.col("exceptions").cast("double").alias("exceptions_approx"))
 
 
-def match_clusters(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def match_clusters(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     """Connected groups of properties and match keys tied together by matches."""
     return analysis.connected_clusters(_lazy(spark, folder, as_of).matches())
 
 
 # -- streams ---------------------------------------------------------------------------------
 
-def stream_dealing_candidates(spark: SparkSession, folder: str, as_of=None,
+def stream_dealing_candidates(spark: SparkSession, folder: Source, as_of=None,
                               work_dir: str | None = None) -> DataFrame:
     from parcelmend.streaming import jobs as streams
     settings = _settings(as_of)
     ws = Workspace(spark, work_dir) if work_dir else Workspace.fresh(spark, "stream-dealings")
-    tables = Tables(spark, folder)
+    tables = tables_of(spark, folder)
     events = streams.read_stream(spark, folder, "responsibility_change_event")
     return streams.stream_dealing_candidates(spark, tables, events, ws, settings)
 
 
-def stream_lot_link_quarantine(spark: SparkSession, folder: str,
+def stream_lot_link_quarantine(spark: SparkSession, folder: Source,
                                work_dir: str | None = None) -> DataFrame:
     from parcelmend.streaming import jobs as streams
     ws = Workspace(spark, work_dir) if work_dir else Workspace.fresh(spark, "stream-lot-links")
@@ -391,7 +408,7 @@ def stream_lot_link_quarantine(spark: SparkSession, folder: str,
         spark, streams.read_stream(spark, folder, "lot_link"), ws)
 
 
-def stream_source_snapshot_upsert(spark: SparkSession, folder: str,
+def stream_source_snapshot_upsert(spark: SparkSession, folder: Source,
                                   work_dir: str | None = None) -> DataFrame:
     from parcelmend.streaming import jobs as streams
     ws = Workspace(spark, work_dir) if work_dir else Workspace.fresh(spark, "stream-snapshot")

@@ -74,22 +74,73 @@ def unknown_type_values(assessed: DataFrame) -> DataFrame:
             .groupBy("e.field", "e.value").agg(F.count(F.lit(1)).alias("rows")))
 
 
+MERGED_COLUMNS = schemas.ADDRESS_COMPONENTS + ("suburbname", "postcode")
+HOUSE_NUMBERS = ("house_no_1", "house_no_2")
+HOUSE_AFFIXES = tuple(f"{number}_{affix}" for number in HOUSE_NUMBERS for affix in ("prefix", "suffix"))
+MULTIPLE_ADDRESSES = "(Multiple Addresses)"
+
+
+def _merged_matches(components: DataFrame) -> DataFrame:
+    """One row per property with several matches: n_rows, and of every component and of suburb name
+    and postcode the lowest and highest value.
+
+    Grouping pre-aggregates map-side, so a property with very many matches costs no more than a
+    normal aggregation.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_rows"), F.max("address_id").alias("address_id")]
+    for c in MERGED_COLUMNS:
+        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
+    for c in HOUSE_NUMBERS:
+        aggs += [F.min(F.col(c).cast("long")).alias(f"_low_{c}"), F.max(F.col(c).cast("long")).alias(f"_high_{c}")]
+    return components.filter(F.col("property_id_count") > 1).groupBy("property_id").agg(*aggs)
+
+
+def _agree(columns):
+    """Whether the non-null values of each column are all equal."""
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.coalesce(F.col(f"_min_{c}") == F.col(f"_max_{c}"), F.lit(True))
+    return same
+
+
 def merge_consistent_matches(components: DataFrame) -> DataFrame:
     """Ambiguous properties whose matches never conflict, merged into one address.
 
     components: counted match rows with normalised components (types raw). A property is
     kept only if, for each component and for suburb name and postcode, its non-null values are
-    all equal; the merged row takes that value. Grouping pre-aggregates map-side (min/max), so
-    a property with very many matches costs no more than a normal aggregation.
+    all equal; the merged row takes that value.
     """
-    cols = list(schemas.ADDRESS_COMPONENTS) + ["suburbname", "postcode"]
-    aggs = [F.count(F.lit(1)).alias("n_rows"), F.max("address_id").alias("address_id")]
-    for c in cols:
-        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
-    grouped = components.filter(F.col("property_id_count") > 1).groupBy("property_id").agg(*aggs)
-    consistent = F.lit(True)
-    for c in cols:
-        consistent = consistent & F.coalesce(F.col(f"_min_{c}") == F.col(f"_max_{c}"), F.lit(True))
-    return (grouped.filter(consistent)
+    return (_merged_matches(components).filter(_agree(MERGED_COLUMNS))
             .select("property_id", "address_id", F.col("n_rows").cast("long"),
-                    *[F.col(f"_max_{c}").alias(c) for c in cols]))
+                    *[F.col(f"_max_{c}").alias(c) for c in MERGED_COLUMNS]))
+
+
+def propose_multi_match_addresses(components: DataFrame) -> DataFrame:
+    """One address for every property with several matches, and how it was found.
+
+    'merged': the matches never conflict. 'range': they conflict in house numbers only, and no
+    number has a prefix or suffix; the address runs from the lowest number to the highest.
+    'multiple': anything else gets a note in place of an address. Suburb name and postcode are
+    given where all matches that have one agree.
+    """
+    others = [c for c in MERGED_COLUMNS if c not in HOUSE_NUMBERS]
+    plain = F.lit(True)
+    for c in HOUSE_AFFIXES:
+        plain = plain & F.col(f"_max_{c}").isNull()
+    proposal = (F.when(_agree(MERGED_COLUMNS), "merged").when(_agree(others) & plain, "range").otherwise("multiple"))
+
+    def value(c: str):
+        merged = F.col(f"_max_{c}")
+        if c not in schemas.ADDRESS_COMPONENTS:
+            return F.when(_agree([c]), merged)
+        lone = F.lit(MULTIPLE_ADDRESSES if c == "location_descriptor" else None).cast("string")
+        chosen = F.when(F.col("proposal") == "multiple", lone)
+        if c in HOUSE_NUMBERS:
+            end, pick = ("low", F.least) if c == HOUSE_NUMBERS[0] else ("high", F.greatest)
+            number = pick(*[F.col(f"_{end}_{n}") for n in HOUSE_NUMBERS]).cast("string")
+            chosen = chosen.when(F.col("proposal") == "range", number)
+        return chosen.otherwise(merged)
+
+    return _merged_matches(components).withColumn("proposal", proposal).select(
+        "property_id", "address_id", F.col("n_rows").cast("long"), "proposal",
+        *[value(c).alias(c) for c in MERGED_COLUMNS])

@@ -135,18 +135,18 @@ def with_level_type(df: DataFrame, vocab: DataFrame, settings: RunSettings) -> D
 
 
 def suburb_lookup(suburb: DataFrame) -> DataFrame:
-    """(name, postcode) -> lowest suburb_id, so repeated suburb rows resolve one way."""
+    """(upper-cased name, postcode) -> lowest suburb_id, so repeated suburb rows resolve one way."""
     return (suburb.filter(F.col("name").isNotNull() & F.col("postcode").isNotNull())
-            .groupBy(F.col("name").alias("_s_name"), F.col("postcode").alias("_s_postcode"))
+            .groupBy(F.upper("name").alias("_s_name"), F.col("postcode").alias("_s_postcode"))
             .agg(F.min("suburb_id").alias("_s_id")))
 
 
 def with_suburb(df: DataFrame, suburb: DataFrame) -> DataFrame:
-    """suburb_id of the record's upper-cased suburb name and postcode; 0 when no register
-    suburb matches or the name or postcode is missing. Names are compared exactly, untrimmed."""
+    """suburb_id of the record's suburb name and postcode; 0 when no register suburb matches or the
+    name is missing. Case doesn't matter, but spaces and accents do. A missing postcode counts as 0."""
     lookup = suburb_lookup(suburb)
     cond = ((F.upper(F.col("suburbname")) == F.col("_s_name"))
-            & F.col("postcode").isNotNull() & (F.col("postcode") == F.col("_s_postcode")))
+            & (F.coalesce("postcode", F.lit(0)) == F.col("_s_postcode")))
     return (df.join(lookup, cond, "left")
             .withColumn("suburb_id", F.coalesce(F.col("_s_id"), F.lit(0).cast("long")))
             .drop("_s_name", "_s_postcode", "_s_id"))

@@ -92,14 +92,14 @@ class Reconciliation:
     def links(self) -> DataFrame:
         def build():
             if not self._has_lots():
-                return self._empty(matching.usable_links(self.tables["lot_link"]).schema)
+                return matching.usable_links(self._empty(schemas.LOT_LINK))
             return self.lookup.links(self.lots())
         return self._step(_LINKS, build)
 
     def records(self) -> DataFrame:
         def build():
             if not self._has_lots():
-                return self._empty(matching.principal_addresses(self.tables["source_address"]).schema)
+                return matching.principal_addresses(self._empty(schemas.SOURCE_ADDRESS))
             return self.lookup.records(self.links())
         return self._step(_RECORDS, build)
 

@@ -148,7 +148,7 @@ vocab AS (
   SELECT code_set, upper(name) AS lookup_key, max(name) AS canonical FROM reference_code
   WHERE code_set IN ('road_type', 'unit_type', 'level_type') GROUP BY 1, 2),
 sub AS (
-  SELECT name, postcode, min(suburb_id) AS suburb_id FROM suburb
+  SELECT upper(name) AS name, postcode, min(suburb_id) AS suburb_id FROM suburb
   WHERE name IS NOT NULL AND postcode IS NOT NULL GROUP BY 1, 2),
 normalised AS (
   SELECT m.*,
@@ -203,7 +203,7 @@ assessed AS (
   LEFT JOIN (SELECT * FROM vocab WHERE code_set = 'road_type') r2 ON upper(n.secondroadtype) = r2.lookup_key
   LEFT JOIN (SELECT * FROM vocab WHERE code_set = 'unit_type') u ON upper(n.unittype) = u.lookup_key
   LEFT JOIN (SELECT * FROM vocab WHERE code_set = 'level_type') lv ON upper(n.leveltype) = lv.lookup_key
-  LEFT JOIN sub sb ON sb.name = upper(n.suburbname) AND sb.postcode = n.postcode
+  LEFT JOIN sub sb ON sb.name = upper(n.suburbname) AND sb.postcode = coalesce(n.postcode, 0)
   WHERE n.property_id_count = 1),
 classified AS (
   SELECT *, (road_1_ok AND road_2_ok AND unit_ok AND level_ok AND suburb_id > 0) AS valid,

@@ -1,18 +1,20 @@
-"""The remote address service: batched requests on executors and parsing of feature bodies.
+"""The remote address service: paged requests from executors and parsing of feature bodies.
 
-The service answers a query with `{"features": [{"attributes": {...}}, ...]}`. Keys to look up
-are cut into batches (at most 200 keys each by default), each batch becomes one request, and
-requests run on executors inside `mapInPandas`, so the number of partitions bounds how many
-run at once. Responses are parsed with `from_json` in the JVM. Error, malformed or truncated
-bodies fail the task (and Spark retries it) instead of silently dropping rows.
+Keys to look up are cut into batches (at most 200 keys each by default), one request each. The
+service is first asked how many features match a batch, then for one page after another; pages
+are requests of their own, so a key with very many features keeps no task to itself. A fixed
+number of partitions bounds how many requests run at once. A request that fails is tried again.
+An error, malformed or incomplete answer fails the job instead of dropping rows.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import urllib.parse
 import urllib.request
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 from parcelmend import schemas
 from parcelmend.operators.analysis import batch_keys
 from parcelmend.operators.matching import principal_addresses, usable_links
+from parcelmend.sources.storage import written
 
 LOT_LINK_LAYER = "10"
 ADDRESS_LAYER = "9"
@@ -40,36 +43,21 @@ def address_where(propids) -> str:
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """GET `<base_url>/<layer>/query` with a timeout and bounded retries with back-off.
-
-    After `attempts` failures the request raises, failing the task. `pause` seconds are slept
-    after each request to stay under the service's rate limit.
-    """
+    """Send a request as GET `<base_url>/<layer>/query`, once, and return the body."""
 
     base_url: str
     timeout: float = 60.0
-    attempts: int = 5
-    backoff: float = 2.0
-    pause: float = 0.0
-
-    def __call__(self, layer: str, where: str, out_fields: str) -> str:
-        params = urllib.parse.urlencode({"f": "json", "returnGeometry": "false",
-                                         "outFields": out_fields, "where": where})
-        url = f"{self.base_url.rstrip('/')}/{layer}/query?{params}"
-        delay = 1.0
-        for attempt in range(1, self.attempts + 1):
-            try:
-                with urllib.request.urlopen(url, timeout=self.timeout) as response:
-                    body = response.read().decode("utf-8")
-                if self.pause:
-                    time.sleep(self.pause)
-                return body
-            except OSError:
-                if attempt == self.attempts:
-                    raise
-                time.sleep(delay)
-                delay *= self.backoff
-        raise RuntimeError("unreachable")
+
+    def __call__(self, request: Mapping) -> str:
+        query = {"f": "json", "returnGeometry": "false", "where": request["where"]}
+        if request["offset"] is None:
+            query["returnCountOnly"] = "true"
+        else:
+            query |= {"outFields": request["out_fields"], "resultOffset": request["offset"],
+                      "resultRecordCount": request["limit"]}
+        url = f"{self.base_url.rstrip('/')}/{request['layer']}/query?{urllib.parse.urlencode(query)}"
+        with urllib.request.urlopen(url, timeout=self.timeout) as response:
+            return response.read().decode("utf-8")
 
 
 def request_batches(keys: DataFrame, key: str, batch_size: int, checkpoint=None) -> DataFrame:
@@ -78,30 +66,76 @@ def request_batches(keys: DataFrame, key: str, batch_size: int, checkpoint=None)
     return batched.groupBy("batch_id").agg(F.sort_array(F.collect_list(key)).alias("keys"))
 
 
-def fetch_bodies(requests: DataFrame, transport, layer: str, where_of, out_fields: str,
-                 attempts: int = 3) -> DataFrame:
-    """(batch_id, body): one service call per request row, made on the executors.
+@dataclass(frozen=True)
+class FeatureClient:
+    """Asks a service for all features that match batches of keys.
 
-    `transport(layer, where, out_fields) -> str` performs the call; `where_of(keys)` builds the
-    request's filter. A call that keeps failing fails the task after `attempts` tries.
+    `transport(request) -> body` sends one request: its layer, where, out_fields, offset (None to
+    ask for the count alone), limit, attempt, and every column of its row. `prepare(requests, layer)`
+    may add columns that the transport needs. At most `parallel` requests run at once. Each is tried
+    `attempts` times, with growing breaks from `backoff` seconds on.
     """
-    import pandas as pd  # executor-side batches
 
-    def call(batches):
-        for batch in batches:
-            bodies = []
-            for keys in batch["keys"]:
-                where = where_of(list(keys))
-                for attempt in range(1, attempts + 1):
-                    try:
-                        bodies.append(transport(layer, where, out_fields))
-                        break
-                    except Exception:
-                        if attempt == attempts:
-                            raise
-            yield pd.DataFrame({"batch_id": batch["batch_id"].astype("int64"), "body": bodies})
+    transport: Callable[[Mapping], str]
+    page_size: int = 1000
+    parallel: int = 4
+    attempts: int = 10
+    backoff: float = 1.0
+    prepare: Callable[[DataFrame, str], DataFrame] | None = None
 
-    return requests.mapInPandas(call, "batch_id long, body string")
+    def _ask(self, request: dict) -> dict:
+        for attempt in range(1, self.attempts + 1):
+            try:
+                body = self.transport(request | {"attempt": attempt})
+                break
+            except OSError:
+                if attempt == self.attempts:
+                    raise
+                time.sleep(min(60.0, self.backoff * 2 ** (attempt - 1)))
+        answer = json.loads(body)
+        if "error" in answer:
+            raise ValueError(f"address service error: {answer['error']}")
+        return answer
+
+    def _answers(self, requests: DataFrame, layer: str, where_of, out_fields: str, pause: float, schema: str) -> DataFrame:
+        """One row per request: how many features match, or a page of them."""
+        import pandas as pd  # executor-side batches
+
+        client = replace(self, prepare=None)  # what prepares requests stays on the driver
+
+        def call(batches: Iterator) -> Iterator:
+            for batch in batches:
+                for row in batch.to_dict("records"):
+                    offset = row.get("offset")
+                    request = row | {"layer": layer, "where": where_of(list(row["keys"])), "out_fields": out_fields,
+                                     "offset": offset, "limit": client.page_size}
+                    answer = client._ask(request)
+                    if offset is None:
+                        value = int(answer["count"])
+                    else:
+                        due, got = min(client.page_size, row["n"] - offset), answer["features"]
+                        if len(got) != due:
+                            raise ValueError(f"address service sent {len(got)} of {due} features from {offset} on")
+                        value = json.dumps({"features": got})
+                    yield pd.DataFrame({"batch_id": [row["batch_id"]], "answer": [value]})
+                    if pause:
+                        time.sleep(pause)
+
+        ready = self.prepare(requests, layer) if self.prepare else requests
+        return ready.repartition(self.parallel).mapInPandas(call, schema)
+
+    def fetch(self, requests: DataFrame, layer: str, where_of, out_fields: str = "*", pause: float = 0.0) -> DataFrame:
+        """(batch_id, body) per page of the answers to `requests` (batch_id, keys).
+
+        `where_of(keys)` is a request's filter; `pause` seconds pass after each request.
+        """
+        requests = written(requests)
+        counts = written(self._answers(requests, layer, where_of, out_fields, pause, "batch_id long, answer long"))
+        pages = requests.join(counts.where("answer > 0"), "batch_id").select(
+            "batch_id", "keys", F.col("answer").alias("n"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col("answer") - 1, F.lit(self.page_size).cast("long"))).alias("offset"))
+        return self._answers(pages, layer, where_of, out_fields, pause, "batch_id long, answer string").withColumnRenamed(
+            "answer", "body")
 
 
 def _envelope(attributes: StructType) -> StructType:
@@ -131,24 +165,28 @@ def parse_feature_bodies(bodies: DataFrame, attributes: StructType) -> DataFrame
 
 
 class RemoteLookup:
-    """Look lots and property ids up in the live service through `transport`."""
+    """Look lots and property ids up in the live service.
+
+    `lot_pause` seconds pass after each request for lots. Answers are written as they come in, so
+    that no later step asks the service again.
+    """
 
-    def __init__(self, transport, batch_size: int = 200, checkpoint=None):
-        self.transport = transport
+    def __init__(self, client: FeatureClient, batch_size: int = 200, lot_pause: float = 2.0, checkpoint=None):
+        self.client = client
         self.batch_size = batch_size
+        self.lot_pause = lot_pause
         self.checkpoint = checkpoint
 
     def links(self, lots: DataFrame) -> DataFrame:
         requests = request_batches(lots, "ptlotsecpn", self.batch_size, self.checkpoint)
-        bodies = fetch_bodies(requests, self.transport, LOT_LINK_LAYER, lot_link_where,
-                              "ptlotsecpn,propid,sppropid")
-        return usable_links(parse_feature_bodies(bodies, schemas.LOT_LINK))
+        bodies = self.client.fetch(requests, LOT_LINK_LAYER, lot_link_where, "ptlotsecpn,propid,sppropid", self.lot_pause)
+        return usable_links(parse_feature_bodies(written(bodies), schemas.LOT_LINK))
 
     def records(self, links: DataFrame) -> DataFrame:
         requests = request_batches(links.select("propid"), "propid", self.batch_size, self.checkpoint)
-        bodies = fetch_bodies(requests, self.transport, ADDRESS_LAYER, address_where, "*")
-        return principal_addresses(parse_feature_bodies(bodies, schemas.SOURCE_ADDRESS))
+        bodies = self.client.fetch(requests, ADDRESS_LAYER, address_where)
+        return principal_addresses(parse_feature_bodies(written(bodies), schemas.SOURCE_ADDRESS))
 
 
-__all__ = ["HttpTransport", "RemoteLookup", "address_where", "fetch_bodies",
-           "lot_link_where", "parse_feature_bodies", "request_batches"]
+__all__ = ["FeatureClient", "HttpTransport", "RemoteLookup", "address_where", "lot_link_where",
+           "parse_feature_bodies", "request_batches"]

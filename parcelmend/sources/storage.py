@@ -1,18 +1,21 @@
-"""A run's working location: materialised steps that become visible atomically.
+"""Tables that become visible all at once: a manifest, written last, names a version's files.
 
-Each step is written by Spark into a private attempt folder and then renamed to its final
-name, so a reader (or a restarted run) sees either the whole step or nothing. A step whose
-final folder exists is complete and is read back instead of recomputed; that is what lets a
-stopped run resume from its last completed step without repeating work or outputs.
+Spark writes part files into the table's folder; they count only once a manifest lists them. A
+write that stops at any point therefore leaves the version before it as it was, and no step
+needs a rename. A run's finished steps are such tables, so that a stopped run resumes from its
+last finished step without repeating work or outputs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 ROOT_SUBDIR = "parcelmend"
 
@@ -48,16 +51,113 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
-class Workspace:
-    """Materialised steps of one run under `location`."""
+@dataclass(frozen=True)
+class Version:
+    number: int
+    schema: StructType
+    files: tuple[str, ...]
+
+
+class VersionedTable:
+    """Parquet files in one folder, and manifests below `_versions` that say which of them count.
+
+    One writer at a time may add versions; readers need no lock. Files that no manifest lists are
+    leftovers of stopped writes, which readers of the manifest never see.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._Path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _part_files(self) -> set[str]:
+        folder = self._Path(self.location)
+        if not self._fs.exists(folder):
+            return set()
+        root, found = str(self._fs.makeQualified(folder).toUri().getPath()), set()
+        files = self._fs.listFiles(folder, True)
+        while files.hasNext():
+            name = str(files.next().getPath().toUri().getPath())[len(root) + 1:]
+            if not any(part.startswith(("_", ".")) for part in name.split("/")):
+                found.add(name)
+        return found
+
+    def version(self, below: int | None = None) -> Version | None:
+        """The newest complete version, or the newest with a smaller number than `below`."""
+        folder = self._Path(f"{self.location}/_versions")
+        if not self._fs.exists(folder):
+            return None
+        names = sorted((str(f.getPath().getName()) for f in self._fs.listStatus(folder)),
+                       key=lambda name: (-int(name.split("-")[0]), name))
+        for name in names:
+            if below is not None and int(name.split("-")[0]) >= below:
+                continue
+            stream = self._fs.open(self._Path(f"{self.location}/_versions/{name}"))
+            try:
+                text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            try:
+                found = json.loads(text)
+            except ValueError:  # its writer stopped halfway
+                continue
+            return Version(found["version"], StructType.fromJson(found["schema"]), tuple(found["files"]))
+        return None
+
+    def publish(self, df: DataFrame, number: int = 1, kept: Iterable[str] = (), partition_by: Iterable[str] = ()) -> None:
+        """Write the rows as version `number`, together with files `kept` from an earlier one."""
+        before = self._part_files()
+        df.write.mode("append").partitionBy(*partition_by).parquet(self.location)
+        manifest = {"version": number, "schema": df.schema.jsonValue(),
+                    "files": sorted([*kept, *(self._part_files() - before)])}
+        stream = self._fs.create(self._Path(f"{self.location}/_versions/{number:012d}-{uuid.uuid4().hex}.json"), False)
+        stream.write(bytearray(json.dumps(manifest).encode()))
+        stream.close()
+
+    def read(self, version: Version | None = None, files: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a version, the newest by default, or of some of its files."""
+        version = version or self.version()
+        if version is None:
+            raise FileNotFoundError(f"{self.location} has no complete version")
+        paths = [f"{self.location}/{f}" for f in (version.files if files is None else files)]
+        if not paths:
+            return self.spark.createDataFrame([], version.schema)
+        return self.spark.read.schema(version.schema).option("basePath", self.location).parquet(*paths)
+
+
+def input_mark(spark: SparkSession, inputs: str | Mapping[str, DataFrame], settings) -> str:
+    """A short mark of some settings and input files; it changes when a file does.
+
+    `inputs` is a folder or tables by name. Tables that aren't read from files have no mark.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    seen = [repr(settings)]
+    if isinstance(inputs, str):
+        files = jvm.org.apache.hadoop.fs.Path(inputs)
+        files = files.getFileSystem(conf).listFiles(files, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    else:
+        for name, table in inputs.items():
+            files = table.inputFiles()
+            if not files:
+                raise ValueError(f"{name} isn't read from files, so a run over it can't be resumed; leave out its working folder")
+            for file in files:
+                f = jvm.org.apache.hadoop.fs.Path(file)
+                status = f.getFileSystem(conf).getFileStatus(f)
+                seen.append(f"{name} {file} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
+class Workspace:
+    """Finished steps of one run under `location`."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, root: str | None = None) -> "Workspace":
         """A new, empty location for one run under the shared root."""
@@ -65,53 +165,37 @@ class Workspace:
         return cls(spark, f"{base.rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}")
 
     @classmethod
-    def of_run(cls, spark: SparkSession, work_dir: str, folder: str, settings) -> "Workspace":
-        """The part of `work_dir` that belongs to a run of `settings` over the files in `folder`.
+    def of_run(cls, spark: SparkSession, work_dir: str, inputs, settings, label: str | None = None) -> "Workspace":
+        """The part of `work_dir` that belongs to a run of `settings` over `inputs`.
 
         The same run finds its finished steps there; one with another date, other rules or
         changed files gets a part of its own.
         """
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
-        seen = [repr(settings)]
-        while files.hasNext():
-            f = files.next()
-            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-        mark = hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:12]
-        return cls(spark, f"{work_dir.rstrip('/')}/{settings.run_stamp}-{mark}")
+        name = label or settings.run_stamp
+        return cls(spark, f"{work_dir.rstrip('/')}/{name}-{input_mark(spark, inputs, settings)}")
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name))
+
     def exists(self, name: str) -> bool:
-        return bool(self._fs.exists(self._Path(self.path(name))))
+        return self.table(name).version() is not None
 
-    def list(self, name: str) -> list[str]:
-        """Names of the published entries directly under `name` (none if it does not exist)."""
-        folder = self._Path(self.path(name))
-        if not self._fs.exists(folder):
+    def parts(self, name: str) -> list[str]:
+        """The folders directly under `name`."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
             return []
-        return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(folder)
-                      if not str(s.getPath().getName()).startswith(("_", ".")))
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return sorted(str(s.getPath().getName()) for s in fs.listStatus(folder)
+                      if s.isDirectory() and not str(s.getPath().getName()).startswith(("_", ".")))
 
-    def materialise(self, name: str, build: Callable[[], DataFrame],
-                    write: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
+    def materialise(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return step `name`, computing and publishing it first unless it is complete."""
-        if not self.exists(name):
-            attempt = self.path(f"_attempts/{name.replace('/', '__')}-{uuid.uuid4().hex[:12]}")
-            df = build()
-            if write is None:
-                df.write.mode("errorifexists").parquet(attempt)
-            else:
-                write(df, attempt)
-            self._publish(attempt, self.path(name))
-        return self.read(name)
-
-    def _publish(self, attempt: str, final: str) -> None:
-        target = self._Path(final)
-        self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(self._Path(attempt), target):
-            raise RuntimeError(f"could not publish {attempt} as {final}")
+        table = self.table(name)
+        version = table.version()
+        if version is None:
+            table.publish(build())
+        return table.read(version)

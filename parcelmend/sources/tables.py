@@ -7,7 +7,9 @@ instead of reading nulls.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -68,17 +70,54 @@ class Tables:
         return self[table]
 
 
+Source = str | Mapping[str, DataFrame]
+
+
+def tables_of(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
+    """The tables of a folder, or given ones after a check of their columns."""
+    if isinstance(source, str):
+        return Tables(spark, source)
+    ensure_utc(spark)
+    for table, df in source.items():
+        if table in schemas.TABLES:
+            check_schema(table, df.schema, schemas.TABLES[table])
+    return source
+
+
+def check_files(spark: SparkSession, folder: str, table: str) -> None:
+    """Fail if any single file of a table lacks a column, or has another or another type.
+
+    The columns of all files together don't show that one file lacks some. Each file's footer is
+    read by itself, several at a time.
+    """
+    files = read_table(spark, folder, table).inputFiles()
+    with ThreadPool(16) as readers:
+        for found in readers.imap(lambda file: spark.read.parquet(file).schema, files if len(files) > 1 else []):
+            check_schema(table, found, schemas.TABLES[table])
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
-              partition_column: str | None = None, lower: int | None = None,
-              upper: int | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Read a live register table over JDBC, split into ranges of a numeric key when given."""
+              rows_per_read: int = 1_000_000) -> DataFrame:
+    """A live register table over JDBC, with its declared columns.
+
+    If its first column is a number, reads are split into ranges of it, found in the table itself:
+    as many between its lowest and highest value as `rows_per_read` needs.
+    """
     declared = schemas.TABLES[table]
     columns = ", ".join(f.name for f in declared.fields)
-    query = f"(SELECT {columns} FROM {table}) t"
-    if partition_column:
-        df = spark.read.jdbc(url, query, column=partition_column, lowerBound=lower,
-                             upperBound=upper, numPartitions=num_partitions,
-                             properties=properties)
-    else:
-        df = spark.read.jdbc(url, query, properties=properties)
+    query, key = f"(SELECT {columns} FROM {table}) t", declared.fields[0]
+    ranges = {}
+    if key.dataType.typeName() in ("long", "integer"):
+        found = spark.read.jdbc(
+            url, f"(SELECT MIN({key.name}) AS low, MAX({key.name}) AS high, COUNT(*) AS n FROM {table}) r",
+            properties=properties).first()
+        if found[2] > rows_per_read:
+            ranges = {"column": key.name, "lowerBound": int(found[0]), "upperBound": int(found[1]) + 1,
+                      "numPartitions": -(-int(found[2]) // rows_per_read)}
+    df = spark.read.jdbc(url, query, properties=properties, **ranges)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
+def jdbc_tables(spark: SparkSession, url: str, properties: dict, names=schemas.REGISTER_TABLES) -> dict[str, DataFrame]:
+    """The register's tables over JDBC, for jobs to run on."""
+    return {name: read_jdbc(spark, url, name, properties) for name in names}

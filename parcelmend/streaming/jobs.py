@@ -7,12 +7,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelmend import schemas
 from parcelmend.operators import candidates as cand
 from parcelmend.operators import matching
 from parcelmend.settings import RunSettings
-from parcelmend.sources.storage import Workspace
+from parcelmend.sources.storage import Workspace, written
 from parcelmend.sources.tables import table_path
 
 
@@ -96,45 +97,45 @@ def usable_side_output(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def _read_batches(spark: SparkSession, ws: Workspace, name: str, ddl: str) -> DataFrame:
-    if not ws.exists(name):
-        return spark.createDataFrame([], ddl)
-    cols = [c.split()[0] for c in ddl.split(",")]
-    return spark.read.parquet(ws.path(name)).select(*cols)
+    files = []
+    for part in ws.parts(name):
+        version = ws.table(f"{name}/{part}").version()
+        files += [ws.path(f"{name}/{part}/{f}") for f in version.files] if version else []
+    return spark.read.schema(ddl).parquet(*files) if files else spark.createDataFrame([], ddl)
 
 
-def stream_source_snapshot_upsert(spark: SparkSession, features: DataFrame, ws: Workspace) -> DataFrame:
+def stream_source_snapshot_upsert(spark: SparkSession, features: DataFrame, ws: Workspace,
+                                  buckets: int = 64) -> DataFrame:
     """Upsert a stream of feature rows into a snapshot keyed by objectid.
 
-    Every micro-batch publishes a new snapshot version: the previous version without the
-    batch's objectids, plus the batch's rows (one per objectid, the batch's row winning).
-    Versions are published atomically under their batch id, so a replayed batch is a no-op and
-    readers always see a complete version.
+    The snapshot lies in buckets by objectid. A micro-batch rewrites only the buckets that it has
+    rows for: their old rows without the batch's objectids, and one row of the batch for each of
+    these. The new version lists these files beside those of the other buckets. A version is visible
+    once it is complete, and bears its batch's number, so a replayed batch changes nothing.
     """
+    table = ws.table("snapshot")
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        def build() -> DataFrame:
-            incoming = batch.dropDuplicates(["objectid"])
-            previous = _latest_version(ws, below=batch_id)
-            if previous is None:
-                return incoming
-            kept = spark.read.parquet(ws.path(previous)).join(
-                incoming.select("objectid"), "objectid", "left_anti")
-            return kept.select(*schemas.SOURCE_ADDRESS_COLUMNS).unionByName(incoming)
-        ws.materialise(f"snapshot/version={batch_id:012d}", build)
+        newest = table.version()
+        if newest is not None and newest.number >= batch_id:
+            return
+        incoming = written(batch.dropDuplicates(["objectid"]).withColumn(
+            "bucket", F.pmod(F.xxhash64("objectid"), F.lit(buckets)).cast("int")))
+        touched = {f"bucket={r.bucket}" for r in incoming.select("bucket").distinct().collect()}
+        if newest is None:
+            table.publish(incoming, batch_id, partition_by=["bucket"])
+            return
+        old = [f for f in newest.files if f.split("/")[0] in touched]
+        merged = incoming
+        if old:
+            merged = table.read(newest, old).select(*incoming.columns).join(
+                incoming.select("objectid"), "objectid", "left_anti").unionByName(incoming)
+        table.publish(merged.select(*incoming.columns), batch_id, set(newest.files) - set(old), ["bucket"])
 
     _run_available(features.writeStream.foreachBatch(upsert), ws.path("_checkpoints/snapshot"))
-    latest = _latest_version(ws)
-    if latest is None:
+    if table.version() is None:
         return spark.createDataFrame([], schemas.SOURCE_ADDRESS)
-    return spark.read.schema(schemas.SOURCE_ADDRESS).parquet(ws.path(latest))
-
-
-def _latest_version(ws: Workspace, below: int | None = None) -> str | None:
-    """The newest published snapshot version (optionally older than batch `below`)."""
-    versions = ws.list("snapshot")
-    numbers = sorted(int(v.split("=")[1]) for v in versions if v.startswith("version="))
-    if below is not None:
-        numbers = [n for n in numbers if n < below]
-    return f"snapshot/version={numbers[-1]:012d}" if numbers else None
+    return table.read().select(*schemas.SOURCE_ADDRESS_COLUMNS)
 
 
 __all__ = ["read_stream", "stream_dealing_candidates", "stream_lot_link_quarantine",

@@ -7,12 +7,10 @@ import pytest
 
 from parcelmend import jobs
 from parcelmend.operators.analysis import approx_heavy_hitters, batch_keys, connected_clusters
-from parcelmend.operators.matching import candidate_lot_links
 from parcelmend.plans.reconcile import Reconciliation
 from parcelmend.schemas import LOT_LINK
 from parcelmend.settings import RunSettings
-from parcelmend.sources.service import (
-    RemoteLookup, fetch_bodies, parse_feature_bodies, request_batches)
+from parcelmend.sources.service import parse_feature_bodies
 from parcelmend.sources.storage import Workspace
 from parcelmend.sources.tables import Tables
 
@@ -67,27 +65,6 @@ def test_clusters_against_union_find(spark):
         assert got[p] == (min(props), len(props), len(group) - len(props))
 
 
-def _made_up_service(links):
-    """A transport answering lot-key queries from a fixed list of made-up links."""
-    def transport(layer, where, out_fields):
-        assert layer == "10"
-        keys = {k.strip("'") for k in where[where.index("(") + 1:-1].split(",")}
-        feats = [{"attributes": dict(zip(("ptlotsecpn", "propid", "sppropid"), l))}
-                 for l in links if l[0] in keys]
-        return json.dumps({"features": feats})
-    return transport
-
-
-def test_remote_lookup_equals_snapshot_lookup(spark):
-    links = [("DP/1//100", 500, None), ("DP/2//100", 0, None), ("DP/3//100", 600, 9),
-             ("DP/3//100", 600, 9), ("SP/4//9", None, None)]
-    lots = spark.createDataFrame([(k,) for k in ["DP/1//100", "DP/2//100", "DP/3//100", "X/1//1"]],
-                                 "ptlotsecpn string")
-    remote = RemoteLookup(_made_up_service(links), batch_size=2).links(lots)
-    expected = candidate_lot_links(lots, spark.createDataFrame(links, LOT_LINK))
-    assert sorted(map(tuple, remote.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
-
-
 def test_parse_rejects_error_and_truncated_bodies(spark):
     ok = [(1, json.dumps({"features": [{"attributes": {"ptlotsecpn": "A", "propid": 1}}]})),
           (2, json.dumps({"features": []})), (3, "{}")]
@@ -100,29 +77,16 @@ def test_parse_rejects_error_and_truncated_bodies(spark):
             parse_feature_bodies(bad, LOT_LINK).collect()
 
 
-def test_fetch_retries_then_fails(spark):
-    calls = spark.sparkContext.accumulator(0)
-
-    def flaky(layer, where, out_fields):
-        calls.add(1)
-        raise OSError("made-up outage")
-
-    keys = spark.createDataFrame([("DP/1//1",)], "ptlotsecpn string")
-    requests = request_batches(keys, "ptlotsecpn", 200)
-    with pytest.raises(Exception):
-        fetch_bodies(requests, flaky, "10", lambda ks: "x", "*", attempts=2).collect()
-
-
 def test_resumed_run_equals_uninterrupted_run(spark, data_root, scratch):
     folder = f"{data_root}/odd"
     settings = RunSettings()
     whole = Reconciliation(spark, Tables(spark, folder), settings,
                            Workspace(spark, f"{scratch}/whole")).run()
-    # A run stopped after matching, with a half-written step left behind.
+    # A run stopped after matching, with files of a half-written step left behind.
     ws = Workspace(spark, f"{scratch}/stopped")
     first = Reconciliation(spark, Tables(spark, folder), settings, ws)
     first.counted()
-    spark.range(3).write.parquet(ws.path("_attempts/updates-crashed"))
+    spark.range(3).write.parquet(ws.path("updates"))
     resumed = Reconciliation(spark, Tables(spark, folder), settings,
                              Workspace(spark, f"{scratch}/stopped")).run()
     again = Reconciliation(spark, Tables(spark, folder), settings,

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from parcelmend import jobs
+from parcelmend import jobs, schemas
+from parcelmend.sources.storage import VersionedTable, Workspace
 from parcelmend.sources.tables import SchemaMismatch, Tables
+from parcelmend.streaming.jobs import read_stream, stream_source_snapshot_upsert
 
 
 def rows(df):
@@ -27,17 +29,70 @@ def test_changed_columns_fail_at_a_path_read_before(spark, data_root, scratch):
         Tables(spark, scratch)["suburb"]
 
 
+def test_a_file_that_lacks_a_column_fails_the_checks(spark, data_root, scratch):
+    tables = Tables(spark, f"{data_root}/odd")
+    for name in schemas.TABLES:
+        tables[name].write.parquet(f"{scratch}/{name}.parquet")
+    tables["suburb"].drop("postcode").write.mode("append").parquet(f"{scratch}/suburb.parquet")
+    with pytest.raises(SchemaMismatch):
+        jobs.register_quality_checks(spark, scratch)
+
+
 def test_quarantine_and_snapshot_are_written(spark, data_root, scratch):
     folder = f"{data_root}/odd"
     out = rows(jobs.quarantine_lot_links(spark, folder, work_dir=f"{scratch}/links"))
-    assert out == rows(spark.read.parquet(f"{scratch}/links/quarantine"))
-    usable = spark.read.parquet(f"{scratch}/links/usable_links")
+    assert out == rows(spark.read.parquet(f"{scratch}/links/lot-links-*/quarantine"))
+    usable = spark.read.parquet(f"{scratch}/links/lot-links-*/usable_links")
     assert rows(usable) == rows(jobs.usable_links(spark, folder))
     jobs.dedupe_source_snapshot(spark, folder, work_dir=f"{scratch}/source")
-    snapshot = spark.read.parquet(f"{scratch}/source/source_address")
+    snapshot = spark.read.parquet(f"{scratch}/source/source-snapshot-*/source_address")
     assert snapshot.groupBy("objectid").count().where(F.col("count") > 1).isEmpty()
 
 
+def test_changed_links_are_quarantined_anew(spark, data_root, scratch):
+    links = Tables(spark, f"{data_root}/odd")["lot_link"]
+    path = f"{scratch}/in/lot_link.parquet"
+    links.write.parquet(path)
+    first = rows(jobs.quarantine_lot_links(spark, f"{scratch}/in", work_dir=f"{scratch}/out"))
+    links.where("propid IS NULL").write.mode("append").parquet(path)
+    again = rows(jobs.quarantine_lot_links(spark, f"{scratch}/in", work_dir=f"{scratch}/out"))
+    assert again == rows(jobs.quarantine_lot_links(spark, f"{scratch}/in")) and len(again) > len(first)
+
+
+def test_a_write_that_stops_leaves_the_version_before_it(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/numbers")
+    table.publish(spark.range(5))
+    spark.range(100).write.mode("append").parquet(table.location)  # stopped before its manifest
+    assert table.read().count() == 5
+    with open(f"{table.location}/_versions/000000000002-x.json", "w") as cut_short:
+        cut_short.write('{"version": 2, "fi')
+    assert table.version().number == 1 and table.read().count() == 5
+    old = table.version()
+    table.publish(spark.range(5, 7), 2, kept=old.files)
+    assert table.read().count() == 7 and table.read(old).count() == 5
+
+
+def test_upserts_rewrite_only_the_buckets_they_touch(spark, data_root, scratch):
+    """Three batches, one file each, in which later rows replace earlier ones."""
+    source = Tables(spark, f"{data_root}/odd")["source_address"].dropDuplicates(["objectid"]).cache()
+    ids = sorted(r.objectid for r in source.select("objectid").collect())
+    parts = [source.where(F.col("objectid") < ids[len(ids) // 2]),
+             source.where(F.col("objectid") >= ids[len(ids) // 2]).union(source.where(F.col("objectid") == ids[0])),
+             source.where(F.col("objectid").isin(ids[3], ids[-1])).withColumn("roadname", F.lit("RENAMED"))]
+    ws, versions = Workspace(spark, f"{scratch}/out"), []
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in/source_address.parquet")
+        stream = read_stream(spark, f"{scratch}/in", "source_address", files_per_batch=1)
+        snapshot = stream_source_snapshot_upsert(spark, stream, ws, buckets=16)
+        versions.append(ws.table("snapshot").version())
+    expected = source.withColumn("roadname", F.when(
+        F.col("objectid").isin(ids[3], ids[-1]), "RENAMED").otherwise(F.col("roadname")))
+    assert rows(snapshot) == rows(expected)
+    assert [v.number for v in versions] == [0, 1, 2]
+    assert len({f.split("/")[0] for f in set(versions[2].files) - set(versions[1].files)}) <= 2
+    assert len(set(versions[2].files) & set(versions[1].files)) >= 14
+
+
 def test_auto_matches_use_only_their_own_records(spark, data_root):
     from parcelmend.reference_sql import AUTO_SINGLE_MATCHES
     from parcelmend.testing import differences, duckdb_connection
