@@ -14,7 +14,7 @@ from parcelmend import schemas
 from parcelmend.operators import aliases, analysis, candidates as cand, matching, reports, updates, validation
 from parcelmend.plans.reconcile import Reconciliation
 from parcelmend.settings import RunSettings
-from parcelmend.sources.storage import Workspace, written
+from parcelmend.sources.storage import VersionedTable, Workspace, file_marks, written
 from parcelmend.sources.tables import Source, check_files, tables_of
 
 
@@ -209,8 +209,7 @@ def shared_source_matches(spark: SparkSession, folder: Source, as_of=None) -> Da
 
 def no_match_diagnosis(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
     run = _lazy(spark, folder, as_of)
-    return matching.no_match_diagnosis(run.no_match(), run.tables["lot_link"],
-                                       run.tables["source_address"])
+    return matching.no_match_diagnosis(run.no_match(), run.tables["lot_link"], run.links(), run.records())
 
 
 def auto_single_matches(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:
@@ -220,8 +219,7 @@ def auto_single_matches(spark: SparkSession, folder: Source, as_of=None) -> Data
     staged = written(cand.auto_candidates(tables, _settings(as_of)).distinct())
     links = written(matching.candidate_lot_links(cand.distinct_lots(staged), tables["lot_link"]))
     records = matching.candidate_source_addresses(links, tables["source_address"])
-    linked = matching.linked_source_addresses(links, records)
-    counted = matching.count_matches(matching.candidate_matches(staged, linked))
+    counted = matching.counted_matches(staged, links, records)
     return (matching.single_matches(counted)
             .select("property_id", "address_id", "unique_id", "objectid", "roadname", "roadtype",
                     "housenumberfirst", "suburbname", "postcode"))
@@ -360,11 +358,27 @@ def match_key_skew(spark: SparkSession, folder: Source) -> DataFrame:
     return analysis.match_key_skew(tables_of(spark, folder)["source_address"])
 
 
-def approx_match_key_heavy_hitters(spark: SparkSession, folder: Source) -> DataFrame:
-    """Match keys with at least 1% of the snapshot's rows, counted approximately."""
+def approx_match_key_heavy_hitters(spark: SparkSession, folder: Source, sketch_dir: str | None = None) -> DataFrame:
+    """Match keys with at least 1% of the snapshot's rows, counted approximately.
+
+    With a `sketch_dir`, a sketch of each file is kept there, so that the next call reads only files
+    that are new or have changed.
+    """
     from parcelmend.functions import match_key
-    keys = tables_of(spark, folder)["source_address"].select(match_key().alias("unique_id"))
-    return analysis.approx_heavy_hitters(keys, "unique_id", support=0.01, error=0.0005)
+    source = tables_of(spark, folder)["source_address"]
+    if sketch_dir is None:
+        return analysis.approx_heavy_hitters(source.select(match_key().alias("unique_id")), "unique_id")
+    marks = file_marks(spark, source)
+    table = VersionedTable(spark, sketch_dir)
+    version = table.version()
+    known = {r.part for r in table.read(version).select("part").collect()} if version else set()
+    new = [mark.rsplit(" ", 2)[0] for mark in marks if mark not in known]
+    if new:
+        part = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", F.unix_millis("_metadata.file_modification_time"))
+        keys = spark.read.schema(source.schema).parquet(*new).select(match_key().alias("unique_id"), part.alias("part"))
+        table.publish(analysis.key_sketches(keys, "unique_id", "part"),
+                      version.number + 1 if version else 1, version.files if version else ())
+    return analysis.heavy_hitters(table.read().where(F.col("part").isin(marks)), "unique_id")
 
 
 def approx_summary_counts(spark: SparkSession, folder: Source, as_of=None) -> DataFrame:

@@ -106,9 +106,17 @@ REFERENCES = (
 )
 
 
-def _check(table: str, check: str, offending) -> DataFrame:
-    return offending.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-                            F.col("offending").cast("long"))
+def _own_checks(df: DataFrame, table: str) -> DataFrame:
+    """null_key, repeated_row and, for keyed tables, repeated_key, from one reading of the table."""
+    key, n = df.columns[0], F.col("n")
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_row.groupBy(key).agg(F.sum("n").alias("n"), F.sum(n - 1).alias("extra"))
+    counts = per_key.agg(F.sum(F.when(F.col(key).isNull(), n)).alias("null_key"), F.sum("extra").alias("repeated_row"),
+                         F.sum(F.when(F.col(key).isNotNull() & (n > 1), n)).alias("repeated_key"))
+    checks = ["null_key", "repeated_row"] + ["repeated_key"] * (table in KEYED_TABLES)
+    return counts.select(F.inline(F.array(*[F.struct(
+        F.lit(table).alias("table_name"), F.lit(c).alias("check_name"),
+        F.coalesce(c, F.lit(0)).cast("long").alias("offending")) for c in checks])))
 
 
 def register_quality_checks(tables, names) -> DataFrame:
@@ -116,72 +124,55 @@ def register_quality_checks(tables, names) -> DataFrame:
 
     null_key: first column null. repeated_row: rows beyond the first of each group of identical
     rows. repeated_key: rows whose (non-null) first-column value occurs more than once, all of
-    them counted. dangling:<column>: non-null references with no target row. Every check is an
-    aggregation (or an anti join then a count), all unioned into one result.
+    them counted. dangling:<column>: non-null references with no target row, counted by an anti
+    join. All checks are unioned into one result.
     """
-    parts = []
-    for table in names:
-        df = tables[table]
-        key = df.columns[0]
-        parts.append(_check(table, "null_key", df.agg(F.count(F.when(F.col(key).isNull(), 1)).alias("offending"))))
-        repeated = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-                    .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("offending")))
-        parts.append(_check(table, "repeated_row", repeated))
-        if table in KEYED_TABLES:
-            keys = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-                    .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("offending")))
-            parts.append(_check(table, "repeated_key", keys))
+    parts = [_own_checks(tables[table], table) for table in names]
     for table, column, target, target_column, code_set in REFERENCES:
         if table not in names:
             continue
         t = tables[target]
         if code_set is not None:
             t = t.filter(F.col("code_set") == code_set)
-        targets = t.select(F.col(target_column).alias(column)).distinct()
-        missing = (tables[table].filter(F.col(column).isNotNull())
-                   .join(targets, column, "left_anti")
-                   .agg(F.count(F.lit(1)).alias("offending")))
-        parts.append(_check(table, f"dangling:{column}", missing))
+        missing = tables[table].filter(F.col(column).isNotNull()).join(
+            t.select(F.col(target_column).alias(column)), column, "left_anti")
+        parts.append(missing.agg(F.count(F.lit(1)).alias("offending")).select(
+            F.lit(table).alias("table_name"), F.lit(f"dangling:{column}").alias("check_name"), "offending"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def approx_heavy_hitters(keys: DataFrame, key: str, support: float = 0.01,
-                         error: float = 0.0005) -> DataFrame:
-    """Keys holding at least `support` of all rows, with counts within `error` of all rows.
+def key_sketches(keys: DataFrame, key: str, *parts: str, error: float = 0.0005) -> DataFrame:
+    """(*parts, n, sketch): per part of the rows, how many they are and a sketch of their frequent keys.
+
+    A sketch has a bounded size. Sketches of different parts combine into that of all of them, with
+    counts within `error` of all rows.
+    """
+    tracked = min(1_000_000, round(3 / error))
+    return keys.groupBy(*parts).agg(F.count(F.lit(1)).alias("n"),
+                                    F.expr(f"approx_top_k_accumulate({key}, {tracked})").alias("sketch"))
+
 
-    Each partition keeps a mergeable Misra-Gries summary of at most ceil(1/error) counters, so
-    the shuffle carries a bounded number of rows per partition whatever the key count or skew.
-    Summed over partitions, an estimate undercounts its key by at most error * N, so reporting
-    keys whose estimate reaches (support - error) * N reports every key of share `support`
-    and none below `support - 2 * error`.
+def heavy_hitters(sketches: DataFrame, key: str, support: float = 0.01, error: float = 0.0005) -> DataFrame:
+    """Keys holding at least `support` of all rows, by the combined sketches of `key_sketches`.
+
+    Every key of that share is reported, and none below `support - 2 * error`.
     """
-    import pandas as pd  # executor-side summaries
-
-    capacity = int(-(-1 // error))
-
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[key]
-            rows += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0)
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        out = pd.DataFrame({"key": counts.index.astype("int64"), "n": counts.values.astype("int64"),
-                            "is_total": False})
-        total = pd.DataFrame({"key": [0], "n": [rows], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    summaries = keys.select(F.col(key)).mapInPandas(summarise, "key long, n long, is_total boolean")
-    merged = summaries.groupBy("is_total", "key").agg(F.sum("n").alias("n"))
-    total_rows = merged.filter(F.col("is_total")).agg(F.sum("n")).scalar()
-    return (merged.filter(~F.col("is_total") & (F.col("n") >= (support - error) * total_rows))
-            .select(F.col("key").alias(key), F.col("n").alias("rows_approx")))
+    tracked, most = min(1_000_000, round(3 / error)), int(1 / (support - 2 * error)) + 1
+    # Grouped by a constant: without a group, tasks that hold no sketch fail to combine nothing.
+    found = sketches.groupBy(F.lit("all")).agg(F.sum("n").alias("total"), F.expr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"))
+    return found.select("total", F.inline("top")).where(
+        F.col("item").isNotNull() & (F.col("count") >= (support - error) * F.col("total"))).select(
+        F.col("item").alias(key), F.col("count").alias("rows_approx"))
+
+
+def approx_heavy_hitters(keys: DataFrame, key: str, support: float = 0.01,
+                         error: float = 0.0005) -> DataFrame:
+    """Keys holding at least `support` of all rows, with counts within `error` of all rows."""
+    return heavy_hitters(key_sketches(keys, key, error=error), key, support, error)
 
 
 def connected_clusters(edges: DataFrame) -> DataFrame:

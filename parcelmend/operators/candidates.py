@@ -101,15 +101,20 @@ def _address_rows(address: DataFrame, suburb: DataFrame) -> DataFrame:
                     suburb_label("s_name", "s_postcode").alias("suburb_and_postcode")))
 
 
-def _candidate_rows(responsible: DataFrame, prop: DataFrame, address: DataFrame,
-                    suburb: DataFrame, lots: DataFrame) -> DataFrame:
-    """responsible: (property_id, party). Joins property, address, suburb and current lots."""
+def _candidate_rows(responsible: DataFrame, prop: DataFrame, tables) -> DataFrame:
+    """responsible: (property_id, party). Joins property, address, suburb and current lots.
+
+    Lots come last, so that only those of candidates are joined.
+    """
     props = prop.select("property_id", "property_no", "address_id",
                         property_status("end_date").alias("property_status"))
+    held = tables["property_lot"].filter(F.col("end_date").isNull()).select("property_id", "lot_id")
+    lots = tables["lot"].filter(F.col("end_date").isNull()).select("lot_id", lot_key().alias("ptlotsecpn"))
     return (responsible
             .join(props, "property_id")
-            .join(_address_rows(address, suburb), "address_id")
-            .join(lots.select("property_id", "ptlotsecpn"), "property_id")
+            .join(_address_rows(tables["address"], tables["suburb"]), "address_id")
+            .join(held, "property_id")
+            .join(lots, "lot_id")
             .select("property_id", "property_no",
                     F.col("party").alias("current_responsible_party"), "property_status",
                     "address_id", "address", "suburb_and_postcode", "ptlotsecpn"))
@@ -139,9 +144,7 @@ def dealing_candidates(tables, settings: RunSettings) -> DataFrame:
                    .join(agencies, "agency_id", "left")
                    .select("property_id",
                            F.coalesce("agency_name", F.lit(settings.private_party)).alias("party")))
-    lots = current_property_lots(tables["property_lot"], tables["lot"])
-    return _candidate_rows(responsible, tables["property"], tables["address"], tables["suburb"],
-                           lots).distinct()
+    return _candidate_rows(responsible, tables["property"], tables).distinct()
 
 
 def auto_candidates(tables, settings: RunSettings) -> DataFrame:
@@ -156,8 +159,7 @@ def auto_candidates(tables, settings: RunSettings) -> DataFrame:
                    .join(props.select("property_id"), "property_id", "left_semi")
                    .join(agencies, "agency_id", "left")
                    .select("property_id", "party"))
-    lots = current_property_lots(tables["property_lot"], tables["lot"])
-    return _candidate_rows(responsible, props, tables["address"], tables["suburb"], lots)
+    return _candidate_rows(responsible, props, tables)
 
 
 def all_candidates(tables, settings: RunSettings) -> DataFrame:

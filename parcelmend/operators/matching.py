@@ -11,6 +11,9 @@ per match key is reported.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,17 +70,32 @@ def candidate_matches(candidates: DataFrame, linked: DataFrame) -> DataFrame:
             .select(*schemas.MATCH_COLUMNS).distinct())
 
 
-def count_matches(matches: DataFrame) -> DataFrame:
-    """Add property_id_count (match rows of the property) and source_key_count (match rows of
-    the match key).
+def counted_matches(candidates: DataFrame, links: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows of `candidate_matches` with property_id_count (match rows of the property) and
+    source_key_count (match rows of the match key).
 
-    Matches and counts are written first and then joined: a join of tables can split a hot key,
-    one of grouped rows can't.
+    Matches are found and counted without the records' many columns: two hashes of its values stand
+    for a record until the end, when these are joined once. Matches and counts are written first:
+    a join of tables can split a hot key, one of grouped rows can't.
     """
-    matches = written(matches)
-    per_property = written(matches.groupBy("property_id").agg(F.count(F.lit(1)).alias("property_id_count")))
-    per_key = written(matches.groupBy("unique_id").agg(F.count(F.lit(1)).alias("source_key_count")))
-    return (matches.join(per_property, "property_id").join(per_key, "unique_id")
+    values = schemas.SOURCE_ADDRESS_COLUMNS
+    # Hashes pass over nulls, so where these stand is hashed too.
+    nulls = reduce(operator.add, [F.col(c).isNull().cast("long") * F.lit(1 << i) for i, c in enumerate(values)])
+    known = records.withColumns({"_h1": F.xxhash64(nulls, *values), "_h2": F.hash(nulls, *values)})
+    linked = links.select("ptlotsecpn", F.col("propid").alias("link_propid"), F.col("sppropid").alias("link_sppropid"),
+                          "unique_id").join(known.select("unique_id", "_h1", "_h2"), "unique_id")
+    of_candidate = [c for c in schemas.CANDIDATE_COLUMNS if c != "ptlotsecpn"]
+    matches = written(candidates.distinct().join(linked, "ptlotsecpn").select(
+        *of_candidate, "link_propid", "link_sppropid", "unique_id", "_h1", "_h2").distinct())
+    keys = F.array(*[F.struct(F.lit(c).alias("of"), F.col(c).alias("key")) for c in ("property_id", "unique_id")])
+    counts = written(matches.select(F.inline(keys)).groupBy("of", "key").agg(F.count(F.lit(1)).alias("n")))
+
+    def counted(column: str, name: str) -> DataFrame:
+        return counts.where(F.col("of") == column).select(F.col("key").alias(column), F.col("n").alias(name))
+
+    return (matches.join(counted("property_id", "property_id_count"), "property_id")
+            .join(counted("unique_id", "source_key_count"), "unique_id")
+            .join(known.dropDuplicates(["unique_id", "_h1", "_h2"]), ["unique_id", "_h1", "_h2"])
             .select(*schemas.COUNTED_MATCH_COLUMNS))
 
 
@@ -114,28 +132,23 @@ def quarantine_lot_links(lot_link: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
-def no_match_diagnosis(unmatched: DataFrame, lot_link: DataFrame,
-                       source_address: DataFrame) -> DataFrame:
+def no_match_diagnosis(unmatched: DataFrame, lot_link: DataFrame, links: DataFrame,
+                       records: DataFrame) -> DataFrame:
     """Per distinct (property, address, lot) of unmatched candidates, why the lot found nothing.
 
-    'no link', 'unusable link', 'no principal record' (no principal record carries the propid
-    of a usable link) or 'no record for match key' (records exist, none with a link's key).
+    `links` and `records` are what the run looked up. 'no link', 'unusable link', 'no principal
+    record' (no principal record carries the propid of a usable link) or 'no record for match key'
+    (records exist, none with a link's key).
     """
-    keys = unmatched.select("property_id", "address_id", "ptlotsecpn").distinct()
-    lot_keys = keys.select("ptlotsecpn").distinct()
-    links = lot_link.join(lot_keys, "ptlotsecpn", "left_semi")
-    usable = usable_links(links)
-    per_key = links.groupBy("ptlotsecpn").agg(
+    keys = written(unmatched.select("property_id", "address_id", "ptlotsecpn").distinct())
+    linked = lot_link.join(keys, "ptlotsecpn", "left_semi").groupBy("ptlotsecpn").agg(
         F.max(F.col("propid").isNotNull() & (F.col("propid") != 0)).alias("has_usable"))
-    principal = principal_addresses(source_address)
-    propids = usable.select("propid").distinct()
-    fetched = principal.join(propids, "propid", "left_semi")
-    with_record = (usable.join(fetched.select("propid").distinct(), "propid", "left_semi")
+    with_record = (links.join(keys, "ptlotsecpn", "left_semi").join(records.select("propid"), "propid", "left_semi")
                    .select("ptlotsecpn").distinct().withColumn("has_record", F.lit(True)))
     reason = (F.when(F.col("has_usable").isNull(), F.lit("no link"))
               .when(~F.col("has_usable"), F.lit("unusable link"))
               .when(F.col("has_record").isNull(), F.lit("no principal record"))
               .otherwise(F.lit("no record for match key")))
-    return (keys.join(per_key, "ptlotsecpn", "left")
+    return (keys.join(linked, "ptlotsecpn", "left")
             .join(with_record, "ptlotsecpn", "left")
             .select("property_id", "address_id", "ptlotsecpn", reason.alias("reason")))

@@ -110,7 +110,8 @@ class Reconciliation:
         return matching.candidate_matches(self.candidates(), self.linked())
 
     def counted(self) -> DataFrame:
-        return self._step("counted_matches", lambda: matching.count_matches(self.matches()))
+        return self._step("counted_matches", lambda: matching.counted_matches(
+            self.candidates(), self.links(), self.records()))
 
     def single(self) -> DataFrame:
         return matching.single_matches(self.counted())

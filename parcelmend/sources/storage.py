@@ -126,28 +126,37 @@ class VersionedTable:
         return self.spark.read.schema(version.schema).option("basePath", self.location).parquet(*paths)
 
 
+def file_marks(spark: SparkSession, inputs: str | DataFrame) -> list[str]:
+    """Each file of a folder or behind a table: its path, size and time of change in milliseconds."""
+    Path, conf = spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+    marks = []
+    if isinstance(inputs, str):
+        files = Path(inputs).getFileSystem(conf).listFiles(Path(inputs), True)
+        while files.hasNext():
+            f = files.next()
+            marks.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    else:
+        for file in inputs.inputFiles():
+            path = Path(spark._jvm.java.net.URI(file))
+            f = path.getFileSystem(conf).getFileStatus(path)
+            marks.append(f"{file} {f.getLen()} {f.getModificationTime()}")
+    return marks
+
+
 def input_mark(spark: SparkSession, inputs: str | Mapping[str, DataFrame], settings) -> str:
     """A short mark of some settings and input files; it changes when a file does.
 
     `inputs` is a folder or tables by name. Tables that aren't read from files have no mark.
     """
-    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
     seen = [repr(settings)]
     if isinstance(inputs, str):
-        files = jvm.org.apache.hadoop.fs.Path(inputs)
-        files = files.getFileSystem(conf).listFiles(files, True)
-        while files.hasNext():
-            f = files.next()
-            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        seen += file_marks(spark, inputs)
     else:
         for name, table in inputs.items():
-            files = table.inputFiles()
-            if not files:
+            marks = file_marks(spark, table)
+            if not marks:
                 raise ValueError(f"{name} isn't read from files, so a run over it can't be resumed; leave out its working folder")
-            for file in files:
-                f = jvm.org.apache.hadoop.fs.Path(file)
-                status = f.getFileSystem(conf).getFileStatus(f)
-                seen.append(f"{name} {file} {status.getLen()} {status.getModificationTime()}")
+            seen += [f"{name} {mark}" for mark in marks]
     return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:12]
 
 

@@ -5,13 +5,16 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from parcelmend import jobs
+from pyspark.sql import functions as F
+
+from parcelmend import jobs, schemas
 from parcelmend.operators.analysis import approx_heavy_hitters, batch_keys, connected_clusters
+from parcelmend.operators.reports import propose_multi_match_addresses
 from parcelmend.plans.reconcile import Reconciliation
 from parcelmend.schemas import LOT_LINK
 from parcelmend.settings import RunSettings
 from parcelmend.sources.service import parse_feature_bodies
-from parcelmend.sources.storage import Workspace
+from parcelmend.sources.storage import VersionedTable, Workspace
 from parcelmend.sources.tables import Tables
 
 
@@ -39,6 +42,46 @@ def test_heavy_hitters_against_exact_counts(spark):
         assert abs(approx - exact[key]) <= 0.001 * n
 
 
+def test_stored_sketches_read_only_new_files(spark, data_root, scratch):
+    source = Tables(spark, f"{data_root}/sf0.001")["source_address"]
+    path = f"{scratch}/source_address.parquet"
+    source.repartition(3).write.parquet(path)
+    ask = lambda: {tuple(r) for r in jobs.approx_match_key_heavy_hitters(spark, scratch, f"{scratch}/sketches").collect()}
+    assert ask() == {tuple(r) for r in jobs.approx_match_key_heavy_hitters(spark, scratch).collect()}
+    source.limit(400).withColumns({"propid": F.lit(77).cast("long"), "sppropid": F.lit(None).cast("long")}).write.mode("append").parquet(path)
+    assert 77 in {key for key, _ in ask()}
+    sketches = VersionedTable(spark, f"{scratch}/sketches")
+    assert sketches.version().number == 2
+    parts = sketches.read().groupBy("part").count().collect()
+    assert len(parts) == len(Tables(spark, scratch)["source_address"].inputFiles()) and {r["count"] for r in parts} == {1}
+
+
+def test_proposed_addresses_of_several_matches(spark):
+    """A merge, a range and a note; the rows are made up."""
+    def match(property_id, **values):
+        row = dict.fromkeys([*schemas.ADDRESS_COMPONENTS, "suburbname", "postcode"])
+        return row | {"road_1_name": "George", "suburbname": "NORTHVALE", "postcode": 2001} | values | {
+            "property_id": property_id, "address_id": property_id + 100, "property_id_count": 2}
+
+    rows = [match(1, house_no_1="5"), match(1, unit_no="2"),
+            match(2, house_no_1="9"), match(2, house_no_1="11"),
+            match(3, house_no_1="100", house_no_2="104"), match(3, house_no_1="98"),
+            match(4, house_no_1="1"), match(4, house_no_1="3", house_no_1_suffix="A"),
+            match(5, house_no_1="1"), match(5, house_no_1="1", road_1_name="Pitt", postcode=None, suburbname="O'HARA"),
+            match(6) | {"property_id_count": 1}]
+    schema = ", ".join(f"{c} {'int' if c == 'postcode' else 'string'}" for c in rows[0] if c not in (
+        "property_id", "address_id", "property_id_count")) + ", property_id long, address_id long, property_id_count long"
+    got = {r.property_id: r for r in propose_multi_match_addresses(spark.createDataFrame(rows, schema)).collect()}
+    assert {k: (r.proposal, r.house_no_1, r.house_no_2, r.unit_no, r.road_1_name, r.location_descriptor, r.suburbname, r.postcode)
+            for k, r in got.items()} == {
+        1: ("merged", "5", None, "2", "George", None, "NORTHVALE", 2001),
+        2: ("range", "9", "11", None, "George", None, "NORTHVALE", 2001),
+        3: ("range", "98", "104", None, "George", None, "NORTHVALE", 2001),
+        4: ("multiple", None, None, None, None, "(Multiple Addresses)", "NORTHVALE", 2001),
+        5: ("multiple", None, None, None, None, "(Multiple Addresses)", None, 2001)}
+    assert got[3].address_id == 103 and got[3].n_rows == 2
+
+
 def test_clusters_against_union_find(spark):
     # Made-up edges: a chain, a star on one key, and isolated pairs.
     edges = [(1, 100), (2, 100), (2, 101), (3, 101), (3, 102), (4, 102), (10, 200), (11, 200),
