@@ -40,14 +40,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return location
 
 
-def written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """The rows written as Parquet to a fresh folder and read from there.
 
     Unlike a checkpoint, the table comes with its real size, so later joins are planned by it,
     and it has no partitioning that would keep a join from splitting a hot key.
     """
     location = f"{fresh_folder(df.sparkSession, 'steps')}/rows"
-    df.write.parquet(location)
+    df.write.parquet(location, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
