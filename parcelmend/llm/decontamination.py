@@ -25,7 +25,7 @@ WORD_RUN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
 _PLAIN = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 # Bytes of text in a shard's index, about; a longer document is a shard of its own.
-SHARD_BYTES = 6_000_000
+SHARD_BYTES = 2_000_000
 # Characters of benchmark text that tasks hold at a time.
 BLOCK_CHARS = 4_000_000
 SPANS = "array<struct<first:long,end:long>>"

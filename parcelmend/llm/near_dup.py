@@ -26,8 +26,8 @@ BINS = 256
 BANDS, ROWS = 42, 6
 # Members compared with one copy of their hub's text.
 STAR_SLICE = 256
-# Hubs of a bucket that are compared with all its members. A bucket with more members that these
-# leave unconnected is finished through the shingles that its members have of their own.
+# A bucket with at most one member more than this compares all that are still apart. What is apart
+# in a larger one is joined through the shingles that its members have of their own.
 HUBS = 9
 # Texts that stand for the centre of a group. Each lacks some shingles that most of the group has.
 CENTRAL_TEXTS = 5
@@ -204,8 +204,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     its texts is.
 
     Texts with equal sets are first reduced to the one with the smallest id. Each text is compared
-    with the hub that meets most others. Then rounds of stars follow in each bucket between texts
-    still unconnected: hubs are the members that meet most others, more in each round. Larger buckets are then searched for links between the members still unconnected, so
+    with the hub that meets most others. In small buckets, two rounds of stars follow between texts
+    still unconnected. Larger buckets are searched for links between these through rare shingles. So
     every similar pair that shares a bucket ends up in one component.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
@@ -223,7 +223,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "id"))
     ranked = written(buckets.join(weight, "id").select("bucket", "id", "met", "weight", place.alias("place")))
 
-    texts = source.join(ranked.select("id").distinct(), "id", "left_semi")
+    # Only texts that meet others are compared; the rest needn't travel again.
+    texts = written(source.join(written(ranked.select("id").distinct()), "id", "left_semi"))
     components = written(ranked.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct())
     tested = None
 
@@ -252,17 +253,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     first = ranked.where("place = 1").select("bucket", F.col("id").alias("hub"), F.col("weight").alias("hub_weight"))
     linked(ranked.where("place > 1").join(first, "bucket").groupBy(F.col("id").alias("member")).agg(
         F.max_by("hub", F.struct("hub_weight", "hub")).alias("hub")).select("hub", "member"))
-    done, upto = 0, HUBS // 3
-    while upto <= HUBS and not ranked.where(F.col("met") > done + 1).isEmpty():
-        placed = ranked.where(F.col("met") > done + 1).join(
-            components.withColumnRenamed("node", "id"), "id")
+    # Small buckets: three hubs, then the others, meet all members that are still apart.
+    small = ranked.where(F.col("met") <= HUBS + 1)
+    for done, upto in ((0, HUBS // 3), (HUBS // 3, HUBS)):
+        placed = small.where(F.col("met") > done + 1).join(components.withColumnRenamed("node", "id"), "id")
         hubs = placed.where(F.col("place").between(done + 1, upto)).select(
             "bucket", F.col("id").alias("hub"), F.col("place").alias("hub_place"),
             F.col("component").alias("hub_component"))
         linked(placed.join(hubs, "bucket").where("place > hub_place AND component != hub_component").select(
             "hub", F.col("id").alias("member")).distinct())
-        done, upto = upto, 3 * upto
-    if not ranked.where(F.col("met") > done + 1).isEmpty():
+    if not ranked.where(F.col("met") > HUBS + 1).isEmpty():
         linked(_left_apart(texts, ranked, components, shingle_words, percent))
 
     of_class = written(classes.join(components, F.col("first") == F.col("node"), "left").select(

@@ -132,7 +132,7 @@ def pack(items: DataFrame, capacity: int = 1024, nearly: float = 0.995) -> DataF
 def packed_documents(docs: DataFrame, tokenizer: str, length: int = 1024, id_col: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """Pieces of all documents with their place: id, piece, start, length, ids, sequence_id, offset."""
-    pieces = written(token_pieces(docs, tokenizer, length, id_col=id_col, text=text))
+    pieces = written(token_pieces(docs, tokenizer, length, id_col=id_col, text=text), "zstd")
     return pieces.join(pack(pieces, length), "key").drop("key")
 
 

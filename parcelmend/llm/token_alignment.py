@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ PART_PAIRS = 1 << 21
 # Counts in a row of a vector, and vectors that are summed at a time.
 CHUNK, FAN_IN = 1 << 16, 16
 # Documents and bytes of tokens aligned at once, about.
-PIECE_DOCS, PIECE_BYTES = 500, 2_000_000
+PIECE_DOCS, PIECE_BYTES = 250, 500_000
 
 
 class PieceTokenizer:
@@ -55,7 +56,8 @@ def _lengths(token_bytes: dict[int, bytes]) -> np.ndarray:
 
 
 def _encoded(a_path: str, b_path: str, lengths: tuple):
-    """Batches of (id, text) to (id, a, b), the token ids as numbers of as few bytes as they need."""
+    """Batches of (id, text) to (id, a, b, pairs, times), the token ids as numbers of as few bytes as
+    they need. The first document of a piece also carries the distinct pairs of the whole piece."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = byte_tokenizer(a_path), piece_tokenizer(b_path)
         kinds = [np.min_scalar_type(len(x)) for x in lengths]
@@ -70,8 +72,11 @@ def _encoded(a_path: str, b_path: str, lengths: tuple):
                     # A byte-level tokenizer changes no byte, so the length tells enough.
                     same = text and lengths[0][a].sum() == len(raw) and b"".join(map(second.token_bytes.__getitem__, b)) == raw
                     tokens.append((a.astype(kinds[0]).tobytes(), np.array(b, kinds[1]).tobytes()) if same else (b"", b""))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0)] + [pa.array(x, pa.binary()) for x in zip(*tokens)], names=["id", "a", "b"])
+                columns = [part.column(0)] + [pa.array(x, pa.binary()) for x in zip(*tokens)]
+                aligned = Aligned(pa.RecordBatch.from_arrays(columns, names=["id", "a", "b"]), *lengths)
+                found = np.unique(aligned.pairs(len(lengths[1])), return_counts=True)
+                columns += [pa.array([x.astype(np.int64).tobytes()] + [None] * (len(part) - 1), pa.binary()) for x in found]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "a", "b", "pairs", "times"])
     return encode
 
 
@@ -83,14 +88,21 @@ def _digits(bits: int) -> np.ndarray:
         np.uint8).reshape(-1, width + 1)
 
 
+def _joined_ids(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column of packed ids, and where each row's begin and end, without copying rows."""
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int32)[column.offset: column.offset + len(column) + 1]
+    ids = np.frombuffer(data, np.uint8)[ends[0]: ends[-1]].view(kind) if data and len(ends) else np.zeros(0, kind)
+    return ids.astype(np.int64), (ends - ends[0]).astype(np.int64) // kind.itemsize
+
+
 class Aligned:
     """The tokens of some documents side by side. Every stretch of text between two token ends is a
     link: the one token of each tokenizer that holds it overlap there, and nowhere else."""
 
     def __init__(self, batch: pa.RecordBatch, a_lengths: np.ndarray, b_lengths: np.ndarray):
-        raw = [batch.column(k).to_pylist() for k in (1, 2)]
-        kinds = [np.min_scalar_type(len(x)) for x in (a_lengths, b_lengths)]
-        self.a, self.b = (np.frombuffer(b"".join(r), kind).astype(np.int64) for r, kind in zip(raw, kinds))
+        (self.a, self.docs_a), (self.b, self.docs_b) = (
+            _joined_ids(batch.column(k), np.min_scalar_type(len(x))) for k, x in ((1, a_lengths), (2, b_lengths)))
         # Both tokenizers cover each document with the same bytes, so documents stay in step.
         a_ends, b_ends = np.cumsum(a_lengths[self.a]), np.cumsum(b_lengths[self.b])
         size = int(a_ends[-1]) + 1 if len(a_ends) else 1
@@ -101,7 +113,6 @@ class Aligned:
         self.link_a = np.cumsum(self.ends_a) - self.ends_a
         self.link_b = np.cumsum(self.ends_b) - self.ends_b
         # How many tokens and links there are up to each document.
-        self.docs_a, self.docs_b = (np.cumsum([0] + [len(x) // kind.itemsize for x in r]) for r, kind in zip(raw, kinds))
         closing = np.concatenate([[0], a_ends])[self.docs_a]
         self.docs = np.searchsorted(cuts, closing, "right")
         self.docs[closing == 0] = 0
@@ -139,7 +150,7 @@ class Aligned:
 
 def _aligned(batches: Iterator[pa.RecordBatch], lengths: tuple) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
     for batch in batches:
-        sizes = np.cumsum([0] + [len(a) for a in batch.column(1).to_pylist()])
+        sizes = np.cumsum(np.concatenate([[0], pc.binary_length(batch.column(1)).to_numpy()]))
         at = 0
         while at < len(batch):
             upto = int(np.searchsorted(sizes, sizes[at] + PIECE_BYTES, "right"))
@@ -148,16 +159,15 @@ def _aligned(batches: Iterator[pa.RecordBatch], lengths: tuple) -> Iterator[tupl
             at += len(part)
 
 
-def _distinct_pairs(lengths: tuple):
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64)
-        for _, aligned in _aligned(batches, lengths):
-            seen = np.union1d(seen, aligned.pairs(len(lengths[1])))
+def _distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = np.zeros(0, np.int64)
+    for batch in batches:
+        for pairs in batch.column(0).to_pylist():
+            seen = np.union1d(seen, np.frombuffer(pairs, np.int64))
             if len(seen) > PART_PAIRS:
                 yield pa.RecordBatch.from_arrays([pa.array(seen)], names=["pair"])
                 seen = seen[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(seen)], names=["pair"])
-    return distinct
+    yield pa.RecordBatch.from_arrays([pa.array(seen)], names=["pair"])
 
 
 def _numbered(table: pa.Table) -> pa.Table:
@@ -177,15 +187,16 @@ def _places(function: PerfectHash, known: np.ndarray, pairs: np.ndarray) -> tupl
     return place[own], own
 
 
-def _counted(part, lengths: tuple):
-    """Documents' tokens to this task's vector of counts, in rows of CHUNK."""
+def _counted(part):
+    """The pairs of pieces to this task's vector of counts, in rows of CHUNK."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function, known = part.value
         total = np.zeros(len(known), np.int64)
-        for _, aligned in _aligned(batches, lengths):
-            pairs, times = np.unique(aligned.pairs(len(lengths[1])), return_counts=True)
-            place, own = _places(function, known, pairs)
-            total[place] += times[own]
+        for batch in batches:
+            for row in zip(*(batch.column(k).to_pylist() for k in (0, 1))):
+                pairs, times = (np.frombuffer(x, np.int64) for x in row)
+                place, own = _places(function, known, pairs)
+                total[place] += times[own]
         starts = [at for at in range(0, len(total), CHUNK) if total[at: at + CHUNK].any()]
         yield pa.RecordBatch.from_arrays([
             pa.array([TaskContext.get().partitionId()] * len(starts), pa.int64()), pa.array(starts, pa.int64()),
@@ -236,10 +247,11 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str =
     share = spark.sparkContext.broadcast
     id_type = docs.schema[id_col].dataType.simpleString()
     lengths = _lengths(byte_tokenizer(byte_level).token_bytes), _lengths(piece_tokenizer(pieces).token_bytes)
-    tokens = written(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).mapInArrow(
-        _encoded(byte_level, pieces, lengths), f"id {id_type}, a binary, b binary"))
+    encoded = written(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).mapInArrow(
+        _encoded(byte_level, pieces, lengths), f"id {id_type}, a binary, b binary, pairs binary, times binary"))
+    of_pieces = encoded.where("pairs IS NOT NULL").select("pairs", "times")
 
-    pairs = written(tokens.mapInArrow(_distinct_pairs(lengths), "pair long").distinct())
+    pairs = written(of_pieces.select("pairs").mapInArrow(_distinct_pairs, "pair long").distinct())
     n_parts = max(1, -(-pairs.count() // PART_PAIRS))
     functions = written(pairs.withColumn("part", F.pmod(F.xxhash64("pair"), F.lit(n_parts))).groupBy("part").applyInArrow(
         _numbered, "part long, function binary, pairs binary"))
@@ -251,7 +263,7 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str =
     best, totals = np.zeros(len(lengths[1]), np.int64), []
     for part in range(n_parts):
         function, known = numbered(part)
-        vectors = written(tokens.mapInArrow(_counted(share((function, known)), lengths), "task long, at long, counts binary"))
+        vectors = written(of_pieces.mapInArrow(_counted(share((function, known))), "task long, at long, counts binary"))
         tasks = vectors.agg(F.max("task")).first()[0] or 0
         while tasks:
             vectors = vectors.withColumn("task", F.expr(f"task div {FAN_IN}")).groupBy("task", "at").applyInArrow(
@@ -262,7 +274,7 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str =
         np.maximum.at(best, known % len(best), count)
 
     best = share(best)
-    out = tokens.select("*", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
+    out = encoded.select("id", "a", "b", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
     for part in range(n_parts):
         function, known = numbered(part)
         last = part == n_parts - 1
