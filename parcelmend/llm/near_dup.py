@@ -162,13 +162,11 @@ def _confirmed(texts: DataFrame, stars: DataFrame, size: int, percent: int) -> D
     return _beside_hubs(texts, stars).mapInArrow(_confirm(size, percent), "hub long, member long")
 
 
-def _left_apart(texts: DataFrame, ranked: DataFrame, components: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (hub, member) that may be similar, among the unconnected members of large buckets.
+def _around_centres(ranked: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(hub, member, component) of large buckets whose members aren't all connected, and (hub, id).
 
-    A bucket's main component is the one with most of its members, so all buckets of a large group
-    have the same one. Its centre are a few members that meet most others. Pairs are joined on the
-    shingles that come first beside the centre. Members far from it come with their own shingles
-    there, and few others have those.
+    A bucket's hub is its main component, the one with most of its members, so all buckets of a
+    large group have the same one. `id` are its central texts: a few members that meet most others.
     """
     placed = ranked.where(F.col("met") > HUBS + 1).join(components.withColumnRenamed("node", "id"), "id")
     central = placed.groupBy(F.col("component").alias("hub"), F.pmod(F.xxhash64("id"), F.lit(CENTRAL_TEXTS))).agg(
@@ -178,7 +176,16 @@ def _left_apart(texts: DataFrame, ranked: DataFrame, components: DataFrame, size
     ).where("parts > 1")
     stars = written(placed.join(written(mixed_buckets.select("bucket", "hub")), "bucket").select(
         "hub", F.col("id").alias("member"), "component").distinct())
-    beside = _beside_hubs(texts, stars.select("hub", "member"), written(central)).mapInArrow(
+    return stars, written(central)
+
+
+def _left_apart(texts: DataFrame, stars: DataFrame, central: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (hub, member) that may be similar, among the unconnected members of large buckets.
+
+    Pairs are joined on the shingles that come first beside the central texts. Members far from
+    these come with their own shingles there, and few others have those.
+    """
+    beside = _beside_hubs(texts, stars.select("hub", "member"), central).mapInArrow(
         _own_first(size, percent), "hub long, member long, n long, own array<long>")
     first = written(beside.join(stars, ["hub", "member"]).select(
         "hub", "member", "n", "component", (F.col("component") == F.col("hub")).alias("central"),
@@ -263,7 +270,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         linked(placed.join(hubs, "bucket").where("place > hub_place AND component != hub_component").select(
             "hub", F.col("id").alias("member")).distinct())
     if not ranked.where(F.col("met") > HUBS + 1).isEmpty():
-        linked(_left_apart(texts, ranked, components, shingle_words, percent))
+        stars, central = _around_centres(ranked, components)
+        linked(stars.where("component != hub").join(central, "hub").select(F.col("id").alias("hub"), "member").distinct())
+        linked(_left_apart(texts, *_around_centres(ranked, components), shingle_words, percent))
 
     of_class = written(classes.join(components, F.col("first") == F.col("node"), "left").select(
         "set1", "set2", F.coalesce("component", "first").alias("component")))
