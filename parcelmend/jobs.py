@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmend import schemas
-from parcelmend.operators import aliases, analysis, candidates as cand, matching, reports, updates, validation
+from parcelmend.operators import aliases, analysis, candidates as cand, matching, repairs, reports, updates, validation
 from parcelmend.plans.reconcile import Reconciliation
 from parcelmend.settings import RunSettings
 from parcelmend.sources.storage import VersionedTable, Workspace, file_marks, written
@@ -38,9 +38,11 @@ def _run(spark: SparkSession, folder: Source, as_of=None, work_dir: str | None =
     return Reconciliation(spark, tables_of(spark, folder), settings, ws, lookup)
 
 
-def _workspace(spark: SparkSession, folder: Source, work_dir: str | None, label: str) -> Workspace:
-    """A fresh location, or the part of `work_dir` for these inputs."""
-    return Workspace.of_run(spark, work_dir, folder, label, label) if work_dir else Workspace.fresh(spark, label)
+def _workspace(spark: SparkSession, folder: Source, work_dir: str | None, label: str, settings=None) -> Workspace:
+    """A fresh location, or the part of `work_dir` for these inputs and settings."""
+    if work_dir:
+        return Workspace.of_run(spark, work_dir, folder, settings or label, label)
+    return Workspace.fresh(spark, label)
 
 
 # -- the whole run ---------------------------------------------------------------------------
@@ -313,6 +315,54 @@ def suggest_suburb_aliases(spark: SparkSession, folder: Source) -> DataFrame:
     return aliases.suggest_suburb_aliases(t["source_address"], t["suburb"])
 
 
+# -- audits and repairs ----------------------------------------------------------------------
+
+def audit_complete_addresses(spark: SparkSession, folder: Source) -> DataFrame:
+    return repairs.audit_complete_addresses(tables_of(spark, folder))
+
+
+def missing_property_lots(spark: SparkSession, folder: Source) -> DataFrame:
+    return repairs.missing_property_lots(tables_of(spark, folder))
+
+
+def repair_unknown_suburbs(spark: SparkSession, folder: Source, as_of=None, work_dir: str | None = None) -> DataFrame:
+    """Publish the address table with the suburbs that could be repaired; return every finding."""
+    tables, settings = tables_of(spark, folder), _settings(as_of)
+    ws = _workspace(spark, folder, work_dir, "suburb-repairs", settings)
+    found = ws.materialise("repairs", lambda: repairs.repair_unknown_suburbs(tables))
+    ws.materialise("address", lambda: repairs.with_repaired_suburbs(tables["address"], found, settings))
+    return found
+
+
+def repair_lot_keys(spark: SparkSession, folder: Source, work_dir: str | None = None) -> DataFrame:
+    """Publish the lot table with the keys that could be repaired; return every finding."""
+    tables = tables_of(spark, folder)
+    ws = _workspace(spark, folder, work_dir, "lot-key-repairs")
+    found = ws.materialise("repairs", lambda: repairs.repair_lot_keys(tables["lot"], tables["lot_link"]))
+    ws.materialise("lot", lambda: repairs.with_repaired_keys(tables["lot"], found))
+    return found
+
+
+def update_multi_match_addresses(spark: SparkSession, folder: Source, as_of=None,
+                                 work_dir: str | None = None) -> DataFrame:
+    """Accept the addresses proposed for properties with several matches, except where a single match
+    updates the same address. Publishes the updates, the address table with them, and the proposals
+    that aren't valid, with the reason."""
+    run = _run(spark, folder, as_of, work_dir, label="multi-match")
+    ws, address = run.workspace, run.tables["address"]
+
+    def assessed() -> DataFrame:
+        proposals = reports.propose_multi_match_addresses(validation.with_components(run.counted()))
+        return repairs.assess_proposals(
+            proposals.join(run.updates(), "address_id", "left_anti"), run.tables, run.settings)
+
+    judged = ws.materialise("assessed_proposals", assessed)
+    ws.materialise("invalid_proposals", lambda: judged.where(~F.col("valid")))
+    changes = ws.materialise("multi_match_updates", lambda: updates.address_updates(judged, address, run.settings))
+    ws.materialise("multi_match_address_snapshot", lambda: updates.apply_updates(address, changes))
+    return changes
+
+
 # -- measurements ----------------------------------------------------------------------------
 
 def register_quality_checks(spark: SparkSession, folder: Source) -> DataFrame:
@@ -428,3 +478,14 @@ def stream_source_snapshot_upsert(spark: SparkSession, folder: Source,
     ws = Workspace(spark, work_dir) if work_dir else Workspace.fresh(spark, "stream-snapshot")
     return streams.stream_source_snapshot_upsert(
         spark, streams.read_stream(spark, folder, "source_address"), ws)
+
+
+def incremental_reconcile(spark: SparkSession, folder: str, as_of=None, work_dir: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """The reconciliation with properties and change events as streams; call it again with the same
+    `work_dir` when more files have arrived."""
+    from parcelmend.streaming import jobs as streams
+    ws = Workspace(spark, work_dir) if work_dir else Workspace.fresh(spark, "stream-reconcile")
+    arriving = [streams.read_stream(spark, folder, name, files_per_batch)
+                for name in ("property", "responsibility_change_event")]
+    return streams.incremental_reconcile(spark, tables_of(spark, folder), *arriving, ws, _settings(as_of))

@@ -152,14 +152,10 @@ def with_suburb(df: DataFrame, suburb: DataFrame) -> DataFrame:
             .drop("_s_name", "_s_postcode", "_s_id"))
 
 
-def assess(single: DataFrame, suburb: DataFrame, reference_code: DataFrame,
-           settings: RunSettings) -> DataFrame:
-    """Single matches with their normalised components, validity flags and exception reason.
-
-    The raw record columns stay alongside, so rejected rows can be reported as read.
-    """
+def check(df: DataFrame, suburb: DataFrame, reference_code: DataFrame, settings: RunSettings) -> DataFrame:
+    """Canonical types and the suburb of addresses that have components, with validity flags and the
+    reason why an address can't be used."""
     vocab = vocabulary_canonical(reference_code)
-    df = with_components(single)
     df = with_road_types(df, vocab)
     df = with_unit_type(df, vocab, settings)
     df = with_level_type(df, vocab, settings)
@@ -171,3 +167,12 @@ def assess(single: DataFrame, suburb: DataFrame, reference_code: DataFrame,
         "exception_reason": F.when(~suburb_valid, F.lit(SUBURB_NOT_MATCHED))
                              .when(~types_valid, F.lit(INVALID_TYPE)),
     })
+
+
+def assess(single: DataFrame, suburb: DataFrame, reference_code: DataFrame,
+           settings: RunSettings) -> DataFrame:
+    """Single matches with their normalised components, validity flags and exception reason.
+
+    The raw record columns stay alongside, so rejected rows can be reported as read.
+    """
+    return check(with_components(single), suburb, reference_code, settings)

@@ -83,68 +83,8 @@ _MATCH_COLS = ("property_id, property_no, current_responsible_party, property_st
                "address_id, address, suburb_and_postcode, link_propid, link_sppropid, unique_id, "
                + _SRC_PLAIN)
 
-# Register and snapshot views shared by the pipeline statements.
-_BASE = f"""
-cur_lots AS (
-  SELECT pl.property_id, pl.lot_id, {_lot_key('l.')} AS ptlotsecpn
-  FROM property_lot pl JOIN lot l ON pl.lot_id = l.lot_id
-  WHERE pl.end_date IS NULL AND l.end_date IS NULL),
-addr_rows AS (
-  SELECT ad.address_id, {_display('ad.')} AS address, {_label('s.name', 's.postcode')} AS suburb_and_postcode
-  FROM address ad JOIN suburb s ON ad.suburb_id = s.suburb_id
-  WHERE {_INCOMPLETE}),
-rd AS (
-  SELECT * FROM responsibility_change_event
-  WHERE coalesce(dealing_no, '') <> '' AND create_date > {DEALING_FLOOR} AND create_date > {CUTOFF}
-    AND (settlement_date IS NULL OR (settlement_date > {DEALING_FLOOR} AND settlement_date < {AS_OF}))),
-dealing AS (
-  SELECT DISTINCT p.property_id, p.property_no, coalesce(a.name, 'Private Party') AS current_responsible_party,
-    CASE WHEN p.end_date IS NOT NULL THEN 'EXPIRED' ELSE 'CURRENT' END AS property_status,
-    ar.address_id, ar.address, ar.suburb_and_postcode, cl.ptlotsecpn
-  FROM rd
-  JOIN responsibility_change rc ON rc.responsibility_change_event_id = rd.responsibility_change_event_id
-  JOIN responsibility r ON rc.to_responsibility_id = r.responsibility_id
-  LEFT JOIN agency a ON r.agency_id = a.agency_id
-  JOIN property p ON r.property_id = p.property_id
-  JOIN addr_rows ar ON p.address_id = ar.address_id
-  JOIN cur_lots cl ON cl.property_id = p.property_id
-  WHERE rd.responsibility_change_type_id IN
-      (SELECT code_id FROM reference_code WHERE code_set = 'responsibility_change_type')
-    AND rc.from_responsibility_id IN (SELECT responsibility_id FROM responsibility)),
-auto AS (
-  SELECT p.property_id, p.property_no, a.name AS current_responsible_party,
-    CASE WHEN p.end_date IS NOT NULL THEN 'EXPIRED' ELSE 'CURRENT' END AS property_status,
-    ar.address_id, ar.address, ar.suburb_and_postcode, cl.ptlotsecpn
-  FROM responsibility r
-  JOIN property p ON r.property_id = p.property_id
-  LEFT JOIN agency a ON r.agency_id = a.agency_id
-  JOIN addr_rows ar ON p.address_id = ar.address_id
-  JOIN cur_lots cl ON cl.property_id = p.property_id
-  WHERE r.end_date IS NULL AND p.end_date IS NULL AND p.create_user = 'ADAPTER'
-    AND p.create_date > {CUTOFF}),
-staged AS (SELECT * FROM dealing UNION ALL SELECT * FROM auto),
-links AS (
-  SELECT ptlotsecpn, propid, sppropid, coalesce(sppropid, propid) AS unique_id
-  FROM lot_link WHERE propid IS NOT NULL AND propid <> 0),
-principal AS (
-  SELECT {_SRC_PLAIN}, coalesce(sppropid, propid, 0) AS unique_id
-  FROM source_address WHERE principaladdresstype = 1),
-cand_links AS (SELECT * FROM links WHERE ptlotsecpn IN (SELECT ptlotsecpn FROM staged)),
-cand_src AS (SELECT * FROM principal WHERE propid IN (SELECT propid FROM cand_links)),
-linked AS (
-  SELECT l.ptlotsecpn, l.propid AS link_propid, l.sppropid AS link_sppropid, l.unique_id, {_SRC}
-  FROM cand_links l JOIN cand_src s ON l.unique_id = s.unique_id),
-matches AS (
-  SELECT DISTINCT c.property_id, c.property_no, c.current_responsible_party, c.property_status,
-    c.address_id, c.address, c.suburb_and_postcode, k.link_propid, k.link_sppropid, k.unique_id,
-    {", ".join("k." + c for c in SOURCE_ADDRESS_COLUMNS)}
-  FROM (SELECT DISTINCT * FROM staged) c JOIN linked k ON c.ptlotsecpn = k.ptlotsecpn),
-counted AS (
-  SELECT *, count(*) OVER (PARTITION BY property_id) AS property_id_count,
-    count(*) OVER (PARTITION BY unique_id) AS source_key_count
-  FROM matches),
-single AS (SELECT * FROM counted WHERE property_id_count = 1),
-vocab AS (
+# The normalised, checked and classified form of the matches in `counted`.
+_RULES = f"""vocab AS (
   SELECT code_set, upper(name) AS lookup_key, max(name) AS canonical FROM reference_code
   WHERE code_set IN ('road_type', 'unit_type', 'level_type') GROUP BY 1, 2),
 sub AS (
@@ -211,7 +151,70 @@ classified AS (
          WHEN NOT (road_1_ok AND road_2_ok AND unit_ok AND level_ok)
            THEN 'Invalid Unit type, Level type or Road type' END AS exception_reason
   FROM assessed),
-exceptions AS (
+"""
+
+# Register and snapshot views shared by the pipeline statements.
+_BASE = f"""
+cur_lots AS (
+  SELECT pl.property_id, pl.lot_id, {_lot_key('l.')} AS ptlotsecpn
+  FROM property_lot pl JOIN lot l ON pl.lot_id = l.lot_id
+  WHERE pl.end_date IS NULL AND l.end_date IS NULL),
+addr_rows AS (
+  SELECT ad.address_id, {_display('ad.')} AS address, {_label('s.name', 's.postcode')} AS suburb_and_postcode
+  FROM address ad JOIN suburb s ON ad.suburb_id = s.suburb_id
+  WHERE {_INCOMPLETE}),
+rd AS (
+  SELECT * FROM responsibility_change_event
+  WHERE coalesce(dealing_no, '') <> '' AND create_date > {DEALING_FLOOR} AND create_date > {CUTOFF}
+    AND (settlement_date IS NULL OR (settlement_date > {DEALING_FLOOR} AND settlement_date < {AS_OF}))),
+dealing AS (
+  SELECT DISTINCT p.property_id, p.property_no, coalesce(a.name, 'Private Party') AS current_responsible_party,
+    CASE WHEN p.end_date IS NOT NULL THEN 'EXPIRED' ELSE 'CURRENT' END AS property_status,
+    ar.address_id, ar.address, ar.suburb_and_postcode, cl.ptlotsecpn
+  FROM rd
+  JOIN responsibility_change rc ON rc.responsibility_change_event_id = rd.responsibility_change_event_id
+  JOIN responsibility r ON rc.to_responsibility_id = r.responsibility_id
+  LEFT JOIN agency a ON r.agency_id = a.agency_id
+  JOIN property p ON r.property_id = p.property_id
+  JOIN addr_rows ar ON p.address_id = ar.address_id
+  JOIN cur_lots cl ON cl.property_id = p.property_id
+  WHERE rd.responsibility_change_type_id IN
+      (SELECT code_id FROM reference_code WHERE code_set = 'responsibility_change_type')
+    AND rc.from_responsibility_id IN (SELECT responsibility_id FROM responsibility)),
+auto AS (
+  SELECT p.property_id, p.property_no, a.name AS current_responsible_party,
+    CASE WHEN p.end_date IS NOT NULL THEN 'EXPIRED' ELSE 'CURRENT' END AS property_status,
+    ar.address_id, ar.address, ar.suburb_and_postcode, cl.ptlotsecpn
+  FROM responsibility r
+  JOIN property p ON r.property_id = p.property_id
+  LEFT JOIN agency a ON r.agency_id = a.agency_id
+  JOIN addr_rows ar ON p.address_id = ar.address_id
+  JOIN cur_lots cl ON cl.property_id = p.property_id
+  WHERE r.end_date IS NULL AND p.end_date IS NULL AND p.create_user = 'ADAPTER'
+    AND p.create_date > {CUTOFF}),
+staged AS (SELECT * FROM dealing UNION ALL SELECT * FROM auto),
+links AS (
+  SELECT ptlotsecpn, propid, sppropid, coalesce(sppropid, propid) AS unique_id
+  FROM lot_link WHERE propid IS NOT NULL AND propid <> 0),
+principal AS (
+  SELECT {_SRC_PLAIN}, coalesce(sppropid, propid, 0) AS unique_id
+  FROM source_address WHERE principaladdresstype = 1),
+cand_links AS (SELECT * FROM links WHERE ptlotsecpn IN (SELECT ptlotsecpn FROM staged)),
+cand_src AS (SELECT * FROM principal WHERE propid IN (SELECT propid FROM cand_links)),
+linked AS (
+  SELECT l.ptlotsecpn, l.propid AS link_propid, l.sppropid AS link_sppropid, l.unique_id, {_SRC}
+  FROM cand_links l JOIN cand_src s ON l.unique_id = s.unique_id),
+matches AS (
+  SELECT DISTINCT c.property_id, c.property_no, c.current_responsible_party, c.property_status,
+    c.address_id, c.address, c.suburb_and_postcode, k.link_propid, k.link_sppropid, k.unique_id,
+    {", ".join("k." + c for c in SOURCE_ADDRESS_COLUMNS)}
+  FROM (SELECT DISTINCT * FROM staged) c JOIN linked k ON c.ptlotsecpn = k.ptlotsecpn),
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY property_id) AS property_id_count,
+    count(*) OVER (PARTITION BY unique_id) AS source_key_count
+  FROM matches),
+single AS (SELECT * FROM counted WHERE property_id_count = 1),
+""" + _RULES + f"""exceptions AS (
   SELECT 'Not a 1-to-1 match' AS exception_reason, {_MATCH_COLS}, property_id_count, source_key_count
   FROM counted WHERE property_id_count <> 1
   UNION ALL
@@ -424,7 +427,107 @@ SELECT address_id, count(DISTINCT property_id) AS properties, min(property_id) A
   max(property_id) AS max_property_id
 FROM property WHERE address_id IS NOT NULL GROUP BY address_id HAVING count(DISTINCT property_id) >= 2"""
 
+# Audits and repairs. The records of a property are those its lots' usable links lead to.
+_OWNED = f"""
+cur_lots AS ({CURRENT_PROPERTY_LOTS}),
+links AS ({USABLE_LINKS}),
+principal AS (SELECT DISTINCT * FROM ({PRINCIPAL_ADDRESSES}) t),
+owned AS (
+  SELECT DISTINCT c.property_id, r.objectid, r.suburbname, r.postcode
+  FROM cur_lots c JOIN links l ON l.ptlotsecpn = c.ptlotsecpn
+  JOIN principal r ON r.propid = l.propid AND r.unique_id = l.unique_id)"""
+
+
+def _plain(c: str) -> str:
+    return f"upper(trim(coalesce({c}, ''), ' '))"
+
+
+AUDIT_COMPLETE_ADDRESSES = f"""
+WITH {_OWNED},
+counted AS (SELECT *, 1 AS property_id_count FROM principal),
+{_RULES}
+per_property AS (SELECT property_id, count(*) AS n, min(objectid) AS objectid FROM owned GROUP BY property_id),
+compared AS (
+  SELECT p.property_id, p.address_id, coalesce(n.n, 0) AS n_records, c.objectid,
+    concat_ws(',', {", ".join(f"CASE WHEN {_plain('ad.' + c)} <> {_plain('c.' + c)} THEN '{c}' END" for c in ADDRESS_COMPONENTS)},
+      CASE WHEN {_plain('s.name')} <> {_plain('c.suburbname')} OR s.postcode IS DISTINCT FROM c.postcode
+        THEN 'suburb' END) AS fields
+  FROM property p JOIN address ad ON ad.address_id = p.address_id
+  LEFT JOIN suburb s ON s.suburb_id = ad.suburb_id
+  LEFT JOIN per_property n ON n.property_id = p.property_id
+  LEFT JOIN classified c ON n.n = 1 AND c.objectid = n.objectid
+  WHERE p.end_date IS NULL AND NOT ({_INCOMPLETE}))
+SELECT property_id, address_id, n_records, objectid,
+  CASE WHEN n_records = 0 THEN 'no record' WHEN n_records > 1 THEN 'ambiguous'
+       WHEN fields = '' THEN 'agrees' ELSE 'differs' END AS status,
+  CASE WHEN n_records = 1 THEN nullif(fields, '') END AS differing_fields
+FROM compared"""
+REPAIR_UNKNOWN_SUBURBS = f"""
+WITH {_OWNED},
+known AS (SELECT * FROM suburb WHERE upper(rtrim(coalesce(name, ''), ' ')) NOT IN ('', 'UNKNOWN')),
+found AS (
+  SELECT p.address_id, o.objectid,
+    (SELECT min(k.suburb_id) FROM known k WHERE upper(k.name) = upper(o.suburbname)
+       AND k.postcode = coalesce(o.postcode, 0)) AS suburb_id
+  FROM owned o JOIN property p ON p.property_id = o.property_id),
+agreed AS (
+  SELECT address_id, count(DISTINCT objectid) AS n, count(DISTINCT suburb_id) AS suburbs, min(suburb_id) AS suburb_id
+  FROM found GROUP BY address_id)
+SELECT ad.address_id, ad.suburb_id AS old_suburb_id, CASE WHEN g.suburbs = 1 THEN g.suburb_id END AS new_suburb_id,
+  coalesce(g.n, 0) AS n_records,
+  CASE WHEN g.n IS NULL THEN 'no record' WHEN g.suburbs = 0 THEN 'unresolved' WHEN g.suburbs > 1 THEN 'conflict'
+       ELSE 'repaired' END AS outcome
+FROM address ad LEFT JOIN agreed g ON g.address_id = ad.address_id
+WHERE ad.suburb_id IS NULL OR ad.suburb_id NOT IN (SELECT suburb_id FROM known)"""
+MISSING_PROPERTY_LOTS = f"""
+WITH links AS ({USABLE_LINKS}),
+own AS (
+  SELECT DISTINCT property_id, ptlotsecpn FROM ({CURRENT_PROPERTY_LOTS}) t
+  WHERE property_id IN (SELECT property_id FROM property WHERE end_date IS NULL)),
+keys AS (
+  SELECT DISTINCT o.property_id, l.unique_id FROM own o JOIN links l ON l.ptlotsecpn = o.ptlotsecpn
+  WHERE l.unique_id <> 0),
+missing AS (
+  SELECT k.property_id, l.ptlotsecpn FROM keys k JOIN links l ON l.unique_id = k.unique_id
+  EXCEPT SELECT property_id, ptlotsecpn FROM own),
+registered AS ({LOT_KEYS}),
+former AS (
+  SELECT DISTINCT pl.property_id, r.ptlotsecpn FROM property_lot pl JOIN registered r ON r.lot_id = pl.lot_id),
+placed AS (
+  SELECT m.*, (SELECT min(o.property_id) FROM own o WHERE o.ptlotsecpn = m.ptlotsecpn) AS other_property_id,
+    EXISTS (SELECT 1 FROM former f WHERE f.property_id = m.property_id AND f.ptlotsecpn = m.ptlotsecpn) AS former
+  FROM missing m)
+SELECT property_id, ptlotsecpn,
+  CASE WHEN former THEN 'former lot' WHEN other_property_id IS NOT NULL THEN 'other property'
+       WHEN ptlotsecpn IN (SELECT ptlotsecpn FROM registered) THEN 'no property' ELSE 'not in register' END AS place,
+  other_property_id
+FROM placed"""
+REPAIR_LOT_KEYS = f"""
+WITH unlinked AS (
+  SELECT *, {_lot_key('')} AS k FROM lot
+  WHERE end_date IS NULL AND {_lot_key('')} NOT IN (SELECT ptlotsecpn FROM lot_link)),
+free AS (
+  SELECT DISTINCT ptlotsecpn, string_split(ptlotsecpn, '/') AS s FROM lot_link
+  WHERE len(string_split(ptlotsecpn, '/')) = 4 AND ptlotsecpn NOT IN (SELECT {_lot_key('')} FROM lot)),
+fits AS (
+  SELECT u.lot_id, f.ptlotsecpn,
+    {" AND ".join(f"{_plain(f's[{i}]')} = {_plain(c)}" for i, c in enumerate(("plan_type", "lot_no", "section_no"), 1))} AS same
+  FROM unlinked u JOIN free f ON {_plain('s[4]')} = {_plain('u.plan_no')} AND {_plain('u.plan_no')} <> ''
+  WHERE {" AND ".join(f"({_plain(c)} = '' OR {_plain(f's[{i}]')} = {_plain(c)})" for i, c in enumerate(("plan_type", "lot_no", "section_no"), 1))}),
+chosen AS (SELECT *, bool_or(same) OVER (PARTITION BY lot_id) AS any_same FROM fits),
+counts AS (
+  SELECT lot_id, count(*) AS n, min(ptlotsecpn) AS k FROM chosen WHERE same OR NOT any_same GROUP BY lot_id),
+judged AS (SELECT *, count(*) FILTER (WHERE n = 1) OVER (PARTITION BY k) AS claims FROM counts)
+SELECT u.lot_id, u.k AS old_ptlotsecpn, CASE WHEN j.n = 1 AND j.claims = 1 THEN j.k END AS new_ptlotsecpn,
+  coalesce(j.n, 0) AS n_keys,
+  CASE WHEN j.n IS NULL THEN 'no key' WHEN j.n = 1 AND j.claims = 1 THEN 'repaired' ELSE 'ambiguous' END AS outcome
+FROM unlinked u LEFT JOIN judged j ON j.lot_id = u.lot_id"""
+
 QUERIES: dict[str, str] = {
+    "audit_complete_addresses": AUDIT_COMPLETE_ADDRESSES,
+    "repair_unknown_suburbs": REPAIR_UNKNOWN_SUBURBS,
+    "missing_property_lots": MISSING_PROPERTY_LOTS,
+    "repair_lot_keys": REPAIR_LOT_KEYS,
     "stage_candidates": STAGE_CANDIDATES,
     "dealing_candidates": DEALING_CANDIDATES,
     "auto_candidates": AUTO_CANDIDATES,
@@ -438,6 +541,7 @@ QUERIES: dict[str, str] = {
     "no_match_report": NO_MATCH_REPORT,
     "reconcile_addresses": RECONCILE_ADDRESSES,
     "resume_reconcile_run": RECONCILE_ADDRESSES,
+    "incremental_reconcile": RECONCILE_ADDRESSES,
     "reconcile_summary": RECONCILE_SUMMARY,
     "publish_address_snapshot": PUBLISH_ADDRESS_SNAPSHOT,
     "normalise_components": NORMALISE_COMPONENTS,

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from parcelmend import schemas
 from parcelmend.operators import candidates as cand
 from parcelmend.operators import matching
+from parcelmend.plans.reconcile import Reconciliation
 from parcelmend.settings import RunSettings
-from parcelmend.sources.storage import Workspace, written
+from parcelmend.sources.storage import VersionedTable, Workspace, written
 from parcelmend.sources.tables import table_path
 
 
@@ -104,33 +105,39 @@ def _read_batches(spark: SparkSession, ws: Workspace, name: str, ddl: str) -> Da
     return spark.read.schema(ddl).parquet(*files) if files else spark.createDataFrame([], ddl)
 
 
+def _merge(table: VersionedTable, number: int, key: str, replaced: DataFrame, rows: DataFrame, buckets: int) -> None:
+    """Version `number` of a table in buckets by `key`: `rows` stand in place of all rows whose key is in
+    `replaced`.
+
+    Only buckets of these keys are rewritten; the new version lists their files beside those of the
+    others. A version that exists stays as it is, so that a replayed batch changes nothing.
+    """
+    newest = table.version()
+    if newest is not None and newest.number >= number:
+        return
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    incoming = rows.withColumn("bucket", bucket)
+    old = []
+    if newest is not None:
+        touched = {f"bucket={r.bucket}" for r in replaced.select(bucket.alias("bucket")).distinct().collect()}
+        old = [f for f in newest.files if f.split("/")[0] in touched]
+    if old:
+        incoming = table.read(newest, old).select(*incoming.columns).join(
+            replaced.select(key), key, "left_anti").select(*incoming.columns).unionByName(incoming)
+    table.publish(incoming, number, set(newest.files) - set(old) if newest else (), ["bucket"])
+
+
 def stream_source_snapshot_upsert(spark: SparkSession, features: DataFrame, ws: Workspace,
                                   buckets: int = 64) -> DataFrame:
     """Upsert a stream of feature rows into a snapshot keyed by objectid.
 
-    The snapshot lies in buckets by objectid. A micro-batch rewrites only the buckets that it has
-    rows for: their old rows without the batch's objectids, and one row of the batch for each of
-    these. The new version lists these files beside those of the other buckets. A version is visible
-    once it is complete, and bears its batch's number, so a replayed batch changes nothing.
+    A version of the snapshot is visible once it is complete, and bears its batch's number.
     """
     table = ws.table("snapshot")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        newest = table.version()
-        if newest is not None and newest.number >= batch_id:
-            return
-        incoming = written(batch.dropDuplicates(["objectid"]).withColumn(
-            "bucket", F.pmod(F.xxhash64("objectid"), F.lit(buckets)).cast("int")))
-        touched = {f"bucket={r.bucket}" for r in incoming.select("bucket").distinct().collect()}
-        if newest is None:
-            table.publish(incoming, batch_id, partition_by=["bucket"])
-            return
-        old = [f for f in newest.files if f.split("/")[0] in touched]
-        merged = incoming
-        if old:
-            merged = table.read(newest, old).select(*incoming.columns).join(
-                incoming.select("objectid"), "objectid", "left_anti").unionByName(incoming)
-        table.publish(merged.select(*incoming.columns), batch_id, set(newest.files) - set(old), ["bucket"])
+        incoming = written(batch.dropDuplicates(["objectid"]))
+        _merge(table, batch_id, "objectid", incoming, incoming, buckets)
 
     _run_available(features.writeStream.foreachBatch(upsert), ws.path("_checkpoints/snapshot"))
     if table.version() is None:
@@ -138,5 +145,53 @@ def stream_source_snapshot_upsert(spark: SparkSession, features: DataFrame, ws:
     return table.read().select(*schemas.SOURCE_ADDRESS_COLUMNS)
 
 
-__all__ = ["read_stream", "stream_dealing_candidates", "stream_lot_link_quarantine",
+def incremental_reconcile(spark: SparkSession, tables, properties: DataFrame, events: DataFrame, ws: Workspace,
+                          settings: RunSettings = RunSettings(), buckets: int = 64) -> DataFrame:
+    """Reconcile as properties and responsibility change events arrive; returns the updates so far.
+
+    A batch settles the addresses of its properties and of those that its events concern: all that has
+    arrived about them is reconciled anew, and the result replaces their earlier updates. An update can
+    so change, or go, once another property shares the address or a dealing makes it ambiguous. In the
+    end the updates are those of one run over everything, however it was split into batches. The other
+    tables are read as they stand; a property arrives once, and repeated rows change nothing.
+    """
+    streams = {"property": properties, "responsibility_change_event": events}
+    arrived = {name: ws.table(f"arrived/{name}") for name in streams}
+    updates = ws.table("updates")
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        new = {}
+        rows = written(batch)
+        for name, table in arrived.items():
+            new[name] = rows.where(F.col(name).isNotNull()).select(f"{name}.*")
+            newest = table.version()
+            if newest is None or newest.number < batch_id:
+                table.publish(new[name], batch_id, newest.files if newest else ())
+        known = {name: table.read() for name, table in arrived.items()}
+        concerned = (tables["responsibility_change"]
+                     .join(new["responsibility_change_event"], "responsibility_change_event_id", "left_semi")
+                     .select(F.col("to_responsibility_id").alias("responsibility_id"))
+                     .join(tables["responsibility"], "responsibility_id").select("property_id"))
+        touched = written(known["property"].join(
+            new["property"].select("property_id").unionByName(concerned), "property_id", "left_semi")
+            .where("address_id IS NOT NULL").select("address_id").distinct())
+        known["property"] = written(known["property"].join(touched, "address_id", "left_semi")
+                                    .select(*schemas.PROPERTY.names))
+        run = Reconciliation(spark, {**{name: tables[name] for name in schemas.TABLES}, **known}, settings,
+                             Workspace.fresh(spark, "batch"), publish=False)
+        _merge(updates, batch_id, "address_id", touched, run.updates(), buckets)
+
+    both = None
+    for name, stream in streams.items():
+        part = stream.select(*[F.struct(*schemas.TABLES[n].names).alias(n) if n == name
+                               else F.lit(None).cast(schemas.TABLES[n]).alias(n) for n in streams])
+        both = part if both is None else both.unionByName(part)
+    _run_available(both.writeStream.foreachBatch(settle), ws.path("_checkpoints/updates"))
+    columns = ["address_id", *schemas.UPDATE_COLUMNS]
+    if updates.version() is None:
+        return tables["address"].select(*columns).limit(0)
+    return updates.read().select(*columns)
+
+
+__all__ = ["incremental_reconcile", "read_stream", "stream_dealing_candidates", "stream_lot_link_quarantine",
            "stream_source_snapshot_upsert", "usable_side_output"]

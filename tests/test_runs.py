@@ -98,3 +98,19 @@ def test_auto_matches_use_only_their_own_records(spark, data_root):
     from parcelmend.testing import differences, duckdb_connection
     folder = f"{data_root}/sf0.001"
     assert differences(jobs.auto_single_matches(spark, folder), duckdb_connection(folder), AUTO_SINGLE_MATCHES) is None
+
+
+def test_reconciling_in_batches_ends_with_the_updates_of_one_run(spark, data_root, scratch):
+    """Properties and events come in several files, the last ones after a restart."""
+    tables = Tables(spark, f"{data_root}/odd")
+    arriving = ("property", "responsibility_change_event")
+    for name in schemas.TABLES:
+        if name not in arriving:
+            tables[name].write.parquet(f"{scratch}/in/{name}.parquet")
+    for later in (False, True):
+        for name in arriving:
+            rows_now = tables[name].where((F.abs(F.hash(schemas.TABLES[name].names[0])) % 3 == 0) == F.lit(later))
+            rows_now.repartition(1 if later else 2).write.mode("append").parquet(f"{scratch}/in/{name}.parquet")
+        got = jobs.incremental_reconcile(spark, f"{scratch}/in", work_dir=f"{scratch}/out", files_per_batch=1)
+    expected = rows(jobs.reconcile_addresses(spark, f"{data_root}/odd"))
+    assert expected and rows(got) == expected
