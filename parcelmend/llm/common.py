@@ -33,6 +33,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def running_sums(numbers: Column) -> Column:
+    """The sum of each number and all before it.
+
+    Each step adds the sum that ends twice as far back, so n numbers take log n passes, where adding
+    them to a growing list one by one would copy it n times.
+    """
+    steps = F.sequence(F.lit(0), F.greatest(F.ceil(F.log2(F.size(numbers).cast("double"))).cast("int"), F.lit(0)))
+    return F.aggregate(steps, numbers, lambda sums, k: F.transform(
+        sums, lambda x, i: x + F.coalesce(F.get(sums, i - F.pow(F.lit(2), k).cast("int")), F.lit(0))))
+
+
 def packed(df: DataFrame) -> DataFrame:
     """The rows as one struct column `row`, so that added columns can't clash with theirs."""
     return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))

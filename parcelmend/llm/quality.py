@@ -22,6 +22,10 @@ QUOTES = ("«»", "‹›")
 # Items of a menu have at most so many characters on average.
 ITEM_CHARS = 30
 
+# So many short lines in a row without an end mark are a menu with an entry per line.
+MENU_LINES = 5
+MENU_ENTRY = r"^(?=.*\p{L})[^\n]{1,%d}(?<![.!?:;,…\)\"'»\x20\r])[\x20\r]*$" % ITEM_CHARS
+
 # Phrases of site furniture, in lower case.
 BOILERPLATE = (
     "all rights reserved",
@@ -71,8 +75,8 @@ def line_fails(line: Column) -> Column:
     """Whether a line is no prose: dense with marks, a menu, or a stock phrase.
 
     Prose has about one punctuation mark in thirty characters. A line fails with more than one
-    in eight (and more than three), with three or more separators between short items, or when it
-    has at most 200 characters and holds a phrase of site furniture. Blank lines pass.
+    in eight (and more than three), with three or more separators between short items, or when
+    phrases of site furniture make up a third of it. Blank lines pass.
     """
     def noisy(marks: Column) -> Column:
         def count(characters: str) -> Column:
@@ -82,10 +86,28 @@ def line_fails(line: Column) -> Column:
         menu = (separators >= 3) & (F.length(line) <= ITEM_CHARS * (separators + 1))
         return ((F.length(marks) * 8 > F.length(line)) & (F.length(marks) > 3)) | menu
 
-    stock = (F.length(line) <= 200) & line.rlike("(?i)" + "|".join(BOILERPLATE))
+    phrases = "(?i)" + "|".join(BOILERPLATE)
+    stock = line.rlike(phrases) & (3 * F.length(F.regexp_replace(line, phrases, "")) <= 2 * F.length(line))
     return let(F.regexp_replace(line, PLAIN_RUN, ""), noisy) | stock
 
 
+def passing_lines(line_list: Column) -> Column:
+    """The lines that don't fail, neither by themselves nor as entries of a menu down the page."""
+    def in_menu(entries: Column) -> Column:
+        def every(i: Column) -> Column:
+            return F.forall(F.slice(entries, i + 1, MENU_LINES), lambda e: e) & (i + MENU_LINES <= F.size(entries))
+
+        return let(F.transform(entries, lambda e, i: every(i)), lambda starts: F.transform(
+            starts, lambda s, i: F.exists(F.slice(starts, F.greatest(i - MENU_LINES + 2, F.lit(1)), F.least(
+                i + 1, F.lit(MENU_LINES))), lambda x: x)))
+
+    alone = F.filter(line_list, lambda x: ~line_fails(x))
+    entries = F.transform(line_list, lambda x: x.rlike(MENU_ENTRY))
+    return let(entries, lambda e: F.when(
+        F.size(F.filter(e, lambda x: x)) < MENU_LINES, alone).otherwise(let(in_menu(e), lambda menu: F.filter(
+            line_list, lambda x, i: ~F.get(menu, i) & ~line_fails(x)))))
+
+
 def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.3,
                 min_words: int = 20, max_repeated_pct: int = 30) -> DataFrame:
     """The documents with `text` cleaned of failing lines, their figures and a verdict.
@@ -100,7 +122,7 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.3,
     split = packed(docs).select("row", words(whole).alias("words"), lines(whole).alias("lines"))
     judged = split.select(
         "row", "words", "lines",
-        F.filter("lines", lambda x: ~line_fails(x)).alias("passing"),
+        passing_lines(F.col("lines")).alias("passing"),
         F.filter("lines", lambda x: F.btrim(x, F.lit(" \t\n\x0b\f\r")) != "").alias("filled"))
     figures = judged.select(
         "row",

@@ -2,8 +2,10 @@
 
 A key that fits no known form still gives itself away: it looks drawn at random from the
 alphabet of its encoding, which words, names and paths don't. Each long token is held against
-that model by three tests. Tokens that fail are ordinary text; the rest are reported. A token in one
-case with signs in it is judged by its longest part between them: the others are words or prefixes.
+that model by three tests, and those that fail are ordinary text. But short names can pass them, so a
+token is reported only if it also changes between cases and digits too often for a name; how often
+that is, depends on the share of false reports allowed. A token in one case with signs in it is judged
+by its longest part between them: the others are words or prefixes.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelmend.llm.common import let
+from parcelmend.llm.common import let, running_sums
 from parcelmend.sources.storage import written
 
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -38,6 +40,12 @@ ALPHABETS = (
 )
 # Parts of an alphabet whose use the test for evenness compares.
 CELLS = 8
+# Random tokens less likely than this are taken for ordinary text.
+LEAST_RANDOM = 0.01
+KIND_RUN = "[A-Z]+|[a-z]+|[^A-Za-z]+"
+# In names, how often one character and the next are of different kinds: around capitals in mixed case,
+# else only around numbers. And in mixed case, how often the two aren't both lower-case letters.
+MIXED_CASE_CHANGES, ONE_CASE_CHANGES, MIXED_CASE_PAIRS = 0.36, 0.12, 0.45
 # P-values are kept as whole tenths of their negative logarithm, up to this one.
 LOWEST_LEVEL = 300
 
@@ -49,18 +57,9 @@ def _matches(text: Column, pattern: str) -> Column:
     lengths gives each position.
     """
     def placed(found: Column, between: Column) -> Column:
-        empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
-
-        def add(done: Column, value: Column, start: Column) -> Column:
-            end = start + F.length(value)
-            return F.struct(end.alias("at"), F.concat(done["out"], F.array(F.struct(
-                start.alias("start"), end.alias("end"), value.alias("value")))).alias("out"))
-
-        return F.aggregate(
-            F.arrays_zip(found.alias("value"), F.slice(between, F.lit(1), F.size(found)).alias("gap")),
-            F.struct(F.lit(0).alias("at"), empty.alias("out")),
-            lambda done, x: add(done, x["value"], done["at"] + F.length(x["gap"])),
-            lambda done: done["out"])
+        lengths = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda x, gap: F.length(x) + F.length(gap))
+        return let(let(lengths, running_sums), lambda ends: F.transform(found, lambda x, i: F.struct(
+            (F.get(ends, i) - F.length(x)).alias("start"), F.get(ends, i).alias("end"), x.alias("value"))))
 
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
     return F.when(text.rlike(pattern), let(
@@ -138,52 +137,71 @@ def randomness(token: Column) -> Column:
     return p
 
 
-def _rejection_levels(tokens: DataFrame, rate: float) -> dict[int, int]:
-    """Per length class, the level from which tokens count as ordinary text.
+def name_likeness(token: Column) -> Column:
+    """The chance that a name of this length and encoding is as irregular as the token.
+
+    In one case, that is how often letters and other characters take turns; in mixed case, how few
+    lower-case letters follow another. Tokens with no more changes than a name has get 1.
+    """
+    steps = (F.length(token) - 1).cast("double")
+    changes = F.regexp_count(token, F.lit(KIND_RUN)) - 1
+    lower_pairs = F.length(F.regexp_replace(token, "[^a-z]", "")) - F.regexp_count(token, F.lit("[a-z]+"))
+
+    def beyond(count: Column, usual: float) -> Column:
+        return (count - 0.5 - steps * usual) / F.sqrt(steps * usual * (1 - usual))
+
+    mixed_case = token.rlike("[a-z]") & token.rlike("[A-Z]")
+    z = F.when(~mixed_case, beyond(changes, ONE_CASE_CHANGES)).when(
+        changes > steps * MIXED_CASE_CHANGES, beyond(steps - lower_pairs, MIXED_CASE_PAIRS))
+    return F.when(z > 0, _two_sided(z) / 2).otherwise(1.0)
+
+
+def _reported_levels(tokens: DataFrame, rate: float) -> dict[int, int]:
+    """Per length class, the level from which tokens are reported.
 
-    Benjamini and Hochberg's step-up rule on counts per level: of the random tokens among those
-    rejected, at most `rate` is expected. Long tokens are easy to tell apart, so each doubling
+    Benjamini and Hochberg's step-up rule on counts per level: at most the share `rate` of the
+    reported tokens is expected to be names. Long tokens are easy to tell apart, so each doubling
     of length has a rule of its own. The counts have at most 31 classes of 301 levels.
     """
     counts = tokens.groupBy("size_class", "level").agg(F.count("*").alias("n"))
     from_here = Window.partitionBy("size_class").orderBy(F.desc("level"))
     steps = counts.select(
-        "size_class", "level", F.sum("n").over(from_here).alias("rejected"),
+        "size_class", "level", F.sum("n").over(from_here).alias("reported"),
         F.sum("n").over(Window.partitionBy("size_class")).alias("tested"))
-    allowed = F.pow(F.lit(10.0), -F.col("level") / 10) <= rate * F.col("rejected") / F.col("tested")
+    allowed = F.pow(F.lit(10.0), -F.col("level") / 10) <= rate * F.col("reported") / F.col("tested")
     return {r.size_class: r.level for r in steps.where(allowed).groupBy("size_class").agg(
         F.min("level").alias("level")).collect()}
 
 
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                 rate: float = 0.01) -> DataFrame:
+                 rate: float = 0.05) -> DataFrame:
     """(id, base, added) per document: spans (start, kind, end) by position, end exclusive.
 
     `base` has the known forms, `added` the random-looking tokens that overlap none of them;
-    kind is an index into KINDS. A null text is empty and has none. Every input row gives one.
+    kind is an index into KINDS. Of the added ones, about the share `rate` may be names. A null text is empty and has none. Every input row gives one.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(F.col(id_col), known_forms(whole).alias("base"), F.transform(
         F.filter(_matches(whole, TOKEN), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]")),
         lambda m: let(judged_part(m["value"]), lambda part: F.struct(
             m["start"].alias("start"), m["end"].alias("end"), F.length(part).alias("size"),
-            randomness(part).alias("p")))).alias("tokens"))
+            randomness(part).alias("random"), name_likeness(part).alias("p")))).alias("tokens"))
     scored = written(found.select(id_col, "base", F.transform(
-        F.filter("tokens", lambda t: t["p"].isNotNull()),
+        F.filter("tokens", lambda t: t["random"].isNotNull()),
         lambda t: F.struct(
             t["start"].alias("start"), t["end"].alias("end"),
             F.floor(F.log2(t["size"])).cast("int").alias("size_class"),
-            F.least(F.floor(-10 * F.log10(F.greatest(t["p"], F.lit(1e-300)))), F.lit(LOWEST_LEVEL))
-            .cast("int").alias("level"))).alias("tokens")))
-    levels = _rejection_levels(scored.select(F.inline("tokens")), rate)
+            F.when(t["random"] < LEAST_RANDOM, 0).otherwise(F.least(F.floor(-10 * F.log10(F.greatest(t["p"], F.lit(1e-300)))), F.lit(LOWEST_LEVEL))
+            ).cast("int").alias("level"))).alias("tokens")))
+    levels = _reported_levels(scored.select(F.inline("tokens")), rate)
     limit = F.lit(LOWEST_LEVEL + 1)
     by_class = F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]) if levels else None
 
     def random_looking(t: Column) -> Column:
-        ordinary_from = F.coalesce(F.get(F.map_values(F.map_filter(
+        reported_from = F.coalesce(F.get(F.map_values(F.map_filter(
             by_class, lambda k, v: k == t["size_class"])), F.lit(0)), limit) if levels else limit
         free = ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-        return (t["level"] < ordinary_from) & free
+        return (t["level"] >= reported_from) & free
 
     return scored.select(id_col, "base", _spans(F.filter("tokens", random_looking), "random").alias("added"))
 

@@ -49,6 +49,20 @@ def test_quotations_and_long_items_are_no_menu(spark):
     assert got[2].text == listed
 
 
+def test_menus_down_the_page_go_and_lists_of_sentences_stay(spark):
+    rng = random.Random(7)
+    body = "\n".join(prose(rng, 40) + "." for _ in range(5))
+    menu = "\n".join(["Home", "News", "Sport ", "Weather today", "Local 24", "Contact"])
+    policy = "The company changed its privacy policy after the ruling."
+    short = "Yes.\nNo.\nWhy?\nBecause.\nI see.\nGood."
+    four = "One\nTwo\nThree\nFour"
+    texts = [f"{menu}\n{body}", f"{body}\n{menu}", f"{body}\n{policy}", f"{body}\n{short}\n{four}",
+             f"{body}\nSee our privacy policy\nWe changed our terms of use\n{menu}\n\n{four}"]
+    got = {r.doc_id: r for r in clean_lines(documents(spark, texts)).collect()}
+    assert [got[i].text for i in range(5)] == [body, body, texts[2], texts[3], f"{body}\n\n{four}"]
+    assert all(r.kept for r in got.values())
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert clean_lines(documents(spark, ["a"]).limit(0)).collect() == []
     docs = documents(spark, [None, "a b"]).selectExpr("*", "'x' AS kept", "'y' AS words", "'z' AS `row`")

@@ -55,5 +55,31 @@ def test_keys_in_one_case(spark):
     assert not any(got[len(keys) + i].added for i in range(len(plain)))
 
 
+def test_names_are_seldom_reported(spark):
+    """Names in mixed case with numbers, among made-up keys."""
+    rng = random.Random(11)
+    parts = ("user account string length encoded file path book pro generation server request handler utf code list "
+             "item event stream buffer index page view model test data base key map set input output").split()
+    names = ["MacBookPro16GenerationB", "utf8EncodedStringLength"]
+    while len(names) < 400:
+        words = [rng.choice(parts).capitalize() for _ in range(rng.randrange(4, 7))]
+        words.insert(rng.randrange(1, len(words)), str(rng.randrange(1, 300)))
+        names.append("".join(words))
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choice(letters) for _ in range(40)) for _ in range(100)]
+    got = {r.doc_id: r for r in secret_spans(documents(spark, [f"see {x} end" for x in names + keys])).collect()}
+    assert sum(bool(got[i].added) for i in range(len(names))) <= 0.05 * len(names)
+    assert sum(bool(got[len(names) + i].added) for i in range(len(keys))) >= 0.9 * len(keys)
+
+
+def test_a_text_with_very_many_keys(spark):
+    # Made-up keys. Time must grow little faster than their number.
+    key = "0123456789abcdef" * 2
+    text = f"é {key} " * 32_000
+    row = secret_spans(documents(spark, [text])).first()
+    assert len(row.base) == 32_000 and not row.added
+    assert [tuple(row.base[i]) for i in (0, 31_999)] == [(2, 2, 34), (31_999 * 35 + 2, 2, 31_999 * 35 + 34)]
+
+
 def test_empty_table(spark):
     assert secret_spans(documents(spark, ["a"]).limit(0)).collect() == []
