@@ -5,7 +5,8 @@ bin is the signature (one-permutation hashing). An empty bin borrows from a bin
 for it, the same in every text (optimal densification). Texts that agree on a whole band of
 bins meet in a bucket. In a bucket only stars are drawn, from a hub to the others, and every
 candidate is confirmed on the full sets. What stars leave apart in large buckets can only be
-linked by sharing shingles that the group's centre lacks; such pairs are found by joining on these.
+linked by differing from the group's centre in the same shingles; such pairs are found by joining
+on the rarest of these.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ BANDS, ROWS = 42, 6
 # Members compared with one copy of their hub's text.
 STAR_SLICE = 256
 # A bucket with at most one member more than this compares all that are still apart. What is apart
-# in a larger one is joined through the shingles that its members have of their own.
+# in a larger one is joined through the shingles in which its members differ from the group's centre.
 HUBS = 9
 # Texts that stand for the centre of a group. Each lacks some shingles that most of the group has.
 CENTRAL_TEXTS = 5
@@ -82,6 +83,13 @@ def _sketch(size: int):
     return sketch
 
 
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def _confirm(size: int, percent: int):
     """Rows sorted by hub, slice and role to the confirmed pairs; a hub's text comes first."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,47 +104,47 @@ def _confirm(size: int, percent: int):
                 if member[i] is None:
                     hubs.append(own)
                     continue
-                for other in hubs:
-                    if 100 * min(len(own), len(other)) >= percent * max(len(own), len(other)):
-                        common = len(np.intersect1d(own, other, assume_unique=True))
-                        if 100 * common >= percent * (len(own) + len(other) - common):
-                            linked.append((hub[i], member[i]))
-                            break
+                if any(_similar(own, other, percent) for other in hubs):
+                    linked.append((hub[i], member[i]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in linked], pa.int64()) for k in (0, 1)], names=["hub", "member"])
     return confirm
 
 
-def _own_first(size: int, percent: int):
-    """Rows as for `_confirm` to (hub, member, n, own): a member's set has n shingles, and `own`
-    are the first of them in an order that puts those that the hub lacks before the others.
+def _differences(size: int, percent: int):
+    """Rows as for `_confirm` to (hub, member, whole, near, n, differing), with a hub's central texts first.
 
-    Two similar sets share so much that the first shingle they share, in an order that holds for
-    both, comes early in each: as many must follow as the similarity needs.
+    `whole` tells a member's texts apart, `near` says whether the text is similar to a central one,
+    n is the size of its set. The centre is what most central texts have; `differing` are the
+    shingles that only one of the set and the centre has.
     """
-    def own_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        star, centre = None, np.zeros(0, np.uint64)
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        star, central, centre = None, [], None
         for batch in batches:
             hub, part, member, text = (batch.column(i) for i in range(4))
             hub, part, member = hub.to_pylist(), part.to_pylist(), member.to_pylist()
-            kept, sizes, firsts = [], [], []
+            rows, differing = [], [np.zeros(0, np.uint64)]
             for i, own in enumerate(shingle_sets(text.cast(pa.binary()).to_pylist(), size)):
                 if star != (hub[i], part[i]):
-                    star, centre = (hub[i], part[i]), np.zeros(0, np.uint64)
+                    star, central, centre = (hub[i], part[i]), [], None
+                if not len(own):
+                    continue
                 if member[i] is None:
-                    centre = np.union1d(centre, own)
+                    central.append(own)
                     continue
-                known = np.isin(own, centre, assume_unique=True)
-                kept.append(i)
-                sizes.append(len(own))
-                firsts.append(np.concatenate([own[~known], own[known]])[: len(own) * (100 - percent) // 100 + 1])
-            ends = np.cumsum([0] + [len(f) for f in firsts]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([hub[i] for i in kept], pa.int64()), pa.array([member[i] for i in kept], pa.int64()),
-                pa.array(sizes, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *firsts]).view(np.int64)))],
-                names=["hub", "member", "n", "own"])
-    return own_first
+                if centre is None:
+                    shingles, having = np.unique(np.concatenate(central), return_counts=True)
+                    centre = shingles[2 * having > len(central)]
+                near = any(_similar(own, other, percent) for other in central)
+                rows.append((hub[i], member[i], mixed(own).sum().view(np.int64), near, len(own)))
+                differing.append(np.setxor1d(own, centre, assume_unique=True))
+            ends = np.cumsum([len(d) for d in differing]).astype(np.int32)
+            types = pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array([r[k] for r in rows], t) for k, t in enumerate(types)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(differing).view(np.int64)))],
+                names=["hub", "member", "whole", "near", "n", "differing"])
+    return differences
 
 
 def _beside_hubs(texts: DataFrame, stars: DataFrame, central: DataFrame | None = None) -> DataFrame:
@@ -175,30 +183,62 @@ def _around_centres(ranked: DataFrame, components: DataFrame) -> tuple[DataFrame
         F.max_by("component", F.struct("count", "component")).alias("hub"), F.count("*").alias("parts")
     ).where("parts > 1")
     stars = written(placed.join(written(mixed_buckets.select("bucket", "hub")), "bucket").select(
-        "hub", F.col("id").alias("member"), "component").distinct())
+        "hub", F.col("id").alias("member")).distinct())
     return stars, written(central)
 
 
-def _left_apart(texts: DataFrame, stars: DataFrame, central: DataFrame, size: int, percent: int) -> DataFrame:
+def _left_apart(differences: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs (hub, member) that may be similar, among the unconnected members of large buckets.
 
-    Pairs are joined on the shingles that come first beside the central texts. Members far from
-    these come with their own shingles there, and few others have those.
+    Two sets differ in as many shingles as both differ from the centre in, less twice those in
+    which they do so alike. So they are similar if the sum of their `excess`, which grows with the
+    distance from the centre, is at most `worth` times the number of differences they share.
     """
-    beside = _beside_hubs(texts, stars.select("hub", "member"), central).mapInArrow(
-        _own_first(size, percent), "hub long, member long, n long, own array<long>")
-    first = written(beside.join(stars, ["hub", "member"]).select(
-        "hub", "member", "n", "component", (F.col("component") == F.col("hub")).alias("central"),
-        F.posexplode("own").alias("before", "shingle")))
-    apart = first.where("NOT central").select(
-        "hub", "shingle", *[F.col(c).alias(f"apart_{c}") for c in ("member", "n", "component", "before")])
-    # Of both sets, enough must be left from the first common shingle on.
-    enough = (100 + percent) * F.least(F.col("n") - F.col("before"), F.col("apart_n") - F.col("apart_before")) \
-        >= percent * (F.col("n") + F.col("apart_n"))
-    return apart.join(first, ["hub", "shingle"]).where(
-        (F.col("component") != F.col("apart_component")) & enough
-        & (F.col("central") | (F.col("apart_member") < F.col("member")))
-    ).select(F.col("apart_member").alias("hub"), "member").distinct()
+    worth = 2 * (100 + percent)
+    main = components.select(F.col("node").alias("hub"), F.col("component").alias("main"))
+    placed = differences.join(components.withColumnRenamed("node", "member"), "member").join(main, "hub").select(
+        "hub", "member", "whole", "component", (F.col("component") != F.col("main")).alias("apart"),
+        ((100 + percent) * F.size("differing") - (100 - percent) * F.col("n")).alias("excess"), "differing")
+    placed = written(placed.join(written(placed.where("apart").select("hub").distinct()), "hub", "left_semi"))
+
+    # Sets so close to the centre that they needn't share differences are all similar to the closest.
+    closest = written(placed.groupBy("hub").agg(
+        F.min_by(F.struct("member", "component", "excess"), F.struct("excess", "member")).alias("closest")))
+    close = placed.join(closest, "hub").where(
+        "component != closest.component AND excess + closest.excess <= 0").select(F.col("closest.member").alias("hub"), "member")
+
+    # The others must share some of their differences, which come with the rarest first.
+    text = ["hub", "member", "whole", "component", "apart", "excess"]
+    each = placed.select(*text, F.explode("differing").alias("shingle"))
+    shared = written(each.groupBy("hub", "shingle").agg(
+        F.count("*").alias("having"), F.bool_or("apart").alias("sought")).where("having > 1 AND sought"))
+    sharing = written(each.join(shared, ["hub", "shingle"]).groupBy(text).agg(
+        F.sort_array(F.collect_list(F.struct("having", "shingle"))).alias("rarest")).select(
+        *text, F.size("rarest").alias("n"), F.col("rarest.shingle").alias("rarest")))
+
+    # The least excess of the sets that share enough if they share all they can: it says how many
+    # differences a set must share with any, and so how many of its rarest have one of them.
+    level = F.floor(F.col("excess") / worth).alias("level")
+    levels = sharing.select("hub", F.floor(F.col("n") - F.col("excess") / worth).alias("level"), "excess", "apart").union(
+        sharing.select("hub", level, F.lit(None), F.lit(None))).groupBy("hub", "level").agg(
+        F.min("excess").alias("any"), F.min(F.when(F.col("apart"), F.col("excess"))).alias("of_apart"))
+    upwards = Window.partitionBy("hub").orderBy(F.desc("level"))
+    least = written(levels.select("hub", "level", F.min("any").over(upwards).alias("any"),
+                                  F.min("of_apart").over(upwards).alias("of_apart")))
+    needed = F.ceil((F.col("excess") + F.when(F.col("apart"), F.col("any")).otherwise(F.col("of_apart"))) / worth)
+    needed = F.when(needed < 1, 1).otherwise(needed).cast("int")  # null if none share enough
+    first = written(sharing.withColumn("level", level).join(least, ["hub", "level"]).withColumn("needed", needed)
+                    .where("n >= needed").select(
+        "hub", "member", "component", "apart", "excess", "n",
+        F.posexplode(F.slice("rarest", F.lit(1), F.col("n") - F.col("needed") + 1)).alias("before", "shingle")))
+    other = first.where("apart").select(
+        "hub", "shingle", *[F.col(c).alias(f"other_{c}") for c in ("member", "component", "excess", "n", "before")])
+    both = F.col("excess") + F.col("other_excess")
+    enough = worth * F.least(F.col("n") - F.col("before"), F.col("other_n") - F.col("other_before")) >= both
+    return other.join(first, ["hub", "shingle"]).where(
+        (F.col("component") != F.col("other_component")) & (both > 0) & enough
+        & (~F.col("apart") | (F.col("other_member") < F.col("member")))
+    ).select(F.col("other_member").alias("hub"), "member").union(close).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -212,8 +252,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     Texts with equal sets are first reduced to the one with the smallest id. Each text is compared
     with the hub that meets most others. In small buckets, two rounds of stars follow between texts
-    still unconnected. Larger buckets are searched for links between these through rare shingles. So
-    every similar pair that shares a bucket ends up in one component.
+    still unconnected. In larger buckets these are compared with their group's central texts, then
+    with those that differ from the centre alike. So every similar pair that shares a bucket ends up
+    in one component.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = written(source.mapInArrow(
@@ -235,17 +276,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     components = written(ranked.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct())
     tested = None
 
-    def linked(pairs: DataFrame) -> None:
-        """Test the pairs that weren't tested before, and join the components of similar ones."""
-        nonlocal tested, components
-        if tested is not None:
-            pairs = pairs.join(tested, ["hub", "member"], "left_anti")
-        pairs = written(pairs)
-        if pairs.isEmpty():
-            return
-        tested = pairs if tested is None else tested.union(pairs)
+    def joined(found: DataFrame) -> None:
+        """Join the components of similar texts."""
+        nonlocal components
         of = components.alias("h"), components.alias("m")
-        found = written(_confirmed(texts, pairs, shingle_words, percent))
         bridges = written(found.join(of[0], F.col("hub") == F.col("h.node")).join(
             of[1], F.col("member") == F.col("m.node")).where("h.component != m.component").select(
             F.col("h.component").alias("a"), F.col("m.component").alias("b")).distinct())
@@ -256,6 +290,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         components = written(components.join(moved, "component", "left").select(
             "node", F.coalesce("into", "component").alias("component")))
 
+    def linked(pairs: DataFrame) -> None:
+        """Test the pairs that weren't tested before, and join the components of similar ones."""
+        nonlocal tested
+        if tested is not None:
+            pairs = pairs.join(tested, ["hub", "member"], "left_anti")
+        pairs = written(pairs)
+        if pairs.isEmpty():
+            return
+        tested = pairs if tested is None else tested.union(pairs)
+        joined(written(_confirmed(texts, pairs, shingle_words, percent)))
+
     # Of all hubs that a text meets, the one that meets most others is likely the group's centre.
     first = ranked.where("place = 1").select("bucket", F.col("id").alias("hub"), F.col("weight").alias("hub_weight"))
     linked(ranked.where("place > 1").join(first, "bucket").groupBy(F.col("id").alias("member")).agg(
@@ -270,9 +315,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         linked(placed.join(hubs, "bucket").where("place > hub_place AND component != hub_component").select(
             "hub", F.col("id").alias("member")).distinct())
     if not ranked.where(F.col("met") > HUBS + 1).isEmpty():
-        stars, central = _around_centres(ranked, components)
-        linked(stars.where("component != hub").join(central, "hub").select(F.col("id").alias("hub"), "member").distinct())
-        linked(_left_apart(texts, *_around_centres(ranked, components), shingle_words, percent))
+        differences = written(_beside_hubs(texts, *_around_centres(ranked, components)).mapInArrow(
+            _differences(shingle_words, percent),
+            "hub long, member long, whole long, near boolean, n long, differing array<long>"))
+        joined(differences.where("near").select("hub", "member"))
+        linked(_left_apart(differences, components, percent))
 
     of_class = written(classes.join(components, F.col("first") == F.col("node"), "left").select(
         "set1", "set2", F.coalesce("component", "first").alias("component")))

@@ -4,6 +4,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from parcelmend.llm import near_dup
 from parcelmend.llm.near_dup import near_duplicates
 from tests.llm.corpora import WORD, documents, odd_texts, prose
 from tests.test_components import union_find
@@ -69,3 +70,42 @@ def test_links_between_outliers_of_a_large_group(spark):
     assert len({component for _, component in wanted.values()}) > 5
     got = near_duplicates(documents(spark, texts), shingle_words=2).collect()
     assert {r.id: (r.n_shingles, r.component) for r in got} == wanted
+
+
+def test_outliers_of_a_large_group_are_not_all_compared(spark, monkeypatch):
+    """Shortened texts differ from their group's centre alike, and yet each in its own way."""
+    rng = random.Random(8)
+    base = prose(rng, 150, 5000)
+    texts = [edited(rng, base, 0.01) for _ in range(300)]
+    texts += [edited(rng, base.rsplit(" ", 35)[0], 0.025) for _ in range(500)]
+    compared, confirmed = [], near_dup._confirmed
+
+    def counted(all_texts, pairs, *args):
+        compared.append(pairs.count())
+        return confirmed(all_texts, pairs, *args)
+
+    monkeypatch.setattr(near_dup, "_confirmed", counted)
+    got = {r.id: (r.n_shingles, r.component) for r in near_duplicates(documents(spark, texts)).collect()}
+    assert got == expected(texts, 5)
+    assert len({component for _, component in got.values()}) > 100
+    assert compared[-1] < len(texts) / 4
+
+
+def test_search_around_a_centre_keeps_every_link(spark):
+    """Whatever the centre, similar sets are joined by the pairs found or by their components."""
+    rng = random.Random(3)
+    for _ in range(3):
+        centre = set(range(60))
+        sets = [centre ^ set(rng.sample(range(90), rng.randrange(25))) for _ in range(60)]
+        sets += [rng.choice(sets) ^ set(rng.sample(range(90), rng.randrange(12))) for _ in range(60)]
+        component = {i: 0 if i % 3 == 0 else i for i in range(len(sets))}
+        rows = [(0, i, i, False, len(s), sorted(s ^ centre)) for i, s in enumerate(sets)]
+        differences = spark.createDataFrame(
+            rows, "hub long, member long, whole long, near boolean, n long, differing array<long>")
+        components = spark.createDataFrame(list(component.items()), "node long, component long")
+        similar = {(a, b) for a, b in combinations(range(len(sets)), 2)
+                   if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+        pairs = {(min(r), max(r)) for r in near_dup._left_apart(differences, components, 80).collect()}
+        known = list(component.items())
+        assert union_find(known + list(similar & pairs)) == union_find(known + list(similar))
+        assert len(pairs) < len(list(combinations(sets, 2))) / 2
